@@ -52,8 +52,13 @@ def with_marker_size(
     zero-range and non-positive results become 0.
     """
     extent = value_extent(extent_source, value).select(F.struct("lo", "hi")).scalar()
-    size = scale_between(F.col(value), extent["lo"], extent["hi"], size_min, size_max)
-    return markers.withColumn("marker_size", positive_or_zero(size))
+    # One column per step keeps a single subquery: Catalyst does not merge
+    # projections when that would repeat a non-trivial expression.
+    with_extent = markers.withColumn("_extent", extent)
+    sized = with_extent.withColumn(
+        "_size", scale_between(F.col(value), F.col("_extent.lo"), F.col("_extent.hi"), size_min, size_max)
+    )
+    return sized.withColumn("marker_size", positive_or_zero(F.col("_size"))).drop("_extent", "_size")
 
 
 def map_center(markers: DataFrame) -> DataFrame:

@@ -40,7 +40,14 @@ def within(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime) -> Data
 
 
 def save(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet, replacing ``path``, optionally partitioned."""
+    """Write ``df`` as Parquet, replacing ``path``, optionally partitioned.
+
+    Partitioned output is rebalanced on the partition columns first, so each
+    partition value gets few, evenly sized files and a hot value is split
+    across tasks by adaptive execution.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

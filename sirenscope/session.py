@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest row count a join side may have to be broadcast to every executor
+# (the small per-hour and per-station tables stay far below it).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
