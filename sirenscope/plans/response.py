@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenscope.functions.time import utc_date, utc_hour
 from sirenscope.operators import response as ops
+from sirenscope.operators.ingest import standard_label
 from sirenscope.operators.weather import (
     WEATHER_LABELS,
     weighted_count,
@@ -141,3 +142,42 @@ def slowest_segments(spark: SparkSession, data_dir: str, k: int = 10, min_measur
     )
     ranked = _ranked(stats, k, F.desc("avg_response_time_sec"), F.asc("XDSegID"))
     return ranked.select("rank", "XDSegID", "n_measured", "avg_response_time_sec")
+
+
+def _trimmed_upper(c: str) -> F.Column:
+    return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+
+def response_by_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current incidents, measured count, mean and nearest-rank median response per call type.
+
+    Call types are compared after trimming white space and upper-casing, so
+    spelling variants of one kind of call fall together; null is one group.
+    """
+    current = current_incidents(spark, data_dir).withColumn("call_type", _trimmed_upper("call_type"))
+    return current.groupBy("call_type").agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count("response_time_sec").alias("n_measured"),
+        F.avg("response_time_sec").alias("avg_response_time_sec"),
+        ops.nearest_rank_quantile("response_time_sec", 0.5).alias("median_sec"),
+    )
+
+
+def response_by_weather_and_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean response per road class and standard weather label over the incident-weather pairing.
+
+    Current incidents on known segments pair with every KBNA or KJWN report of
+    their UTC hour; labels are mapped onto the twelve standard ones (case and
+    surrounding space ignored), and hours without a usable label form the null
+    group. Separating road classes shows whether weather slows responses on
+    interstates and small roads alike.
+    """
+    current = current_incidents(spark, data_dir).select("XDSegID", "time_utc", "response_time_sec")
+    roads = load(spark, data_dir, "roads").select("XDSegID", "FRC")
+    weather = station_weather(spark, data_dir).withColumn("description", standard_label("description"))
+    pairs = with_pair_weights(current.join(roads, "XDSegID"), weather, by_label=True)
+    return pairs.groupBy("FRC", "description").agg(
+        weighted_count().cast("bigint").alias("n_pairs"),
+        weighted_measured("response_time_sec").alias("n_measured"),
+        weighted_mean("response_time_sec").alias("avg_response_time_sec"),
+    )

@@ -170,3 +170,22 @@ def traffic_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("measurement_tstamp").alias("first_tstamp"),
         F.max("measurement_tstamp").alias("last_tstamp"),
     )
+
+
+def congestion_response_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road class: Pearson correlation of nearest-reading congestion with response time.
+
+    Uses the incidents matched in ``traffic_nearest_reading`` on known
+    segments with both values present; n_pairs counts them. A positive value
+    means responses are slower where traffic was more congested at the time.
+    """
+    nearest = traffic_nearest_reading(spark, data_dir).where(
+        F.col("congestion").isNotNull() & F.col("response_time_sec").isNotNull()
+    )
+    roads = load(spark, data_dir, "roads").select("XDSegID", "FRC")
+    return nearest.join(roads, "XDSegID").groupBy("FRC").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.corr("congestion", "response_time_sec").alias("corr_congestion_response"),
+        F.avg("congestion").alias("avg_congestion"),
+        F.avg("response_time_sec").alias("avg_response_time_sec"),
+    )
