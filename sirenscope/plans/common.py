@@ -40,7 +40,9 @@ def within(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime) -> Data
 
 
 def save(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet, replacing ``path``, optionally partitioned.
+    """Write ``df`` as Parquet to the new folder ``path``, optionally partitioned.
+
+    An existing ``path`` is an error, never overwritten.
 
     Partitioned output is rebalanced on the partition columns first, so each
     partition value gets few, evenly sized files and a hot value is split
@@ -48,7 +50,7 @@ def save(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,13 +7,16 @@ losing or repeating rows:
 * enrichment and deduplication append to a file sink, whose commit log makes
   each micro-batch visible exactly once;
 * running aggregates append per-batch partial sums to a table keyed by batch
-  id (a replayed batch overwrites its own folder), and readers merge the
-  partials. No aggregation state is kept between batches, so rows that
-  arrive weeks or months late still count and state never grows.
+  id; every attempt at a batch writes its own run folder and readers take one
+  complete run per batch, so a replayed batch is neither lost nor counted
+  twice and nothing is deleted. No aggregation state is kept between batches,
+  so rows that arrive weeks or months late still count and state never grows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,14 +72,24 @@ def deduplicate_versions(incidents: DataFrame, out: str, checkpoint: str, once:
 
 
 def _partials_writer(partials, out: str):
-    """foreachBatch sink writing each batch's partial sums to ``out/batch=<id>`` (idempotent on replay)."""
+    """foreachBatch sink writing each batch's partial sums to ``out/batch=<id>/run=<attempt>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        partials(batch).write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/run={uuid.uuid4().hex}")
 
     return write
 
 
+def read_partials(spark: SparkSession, out: str) -> DataFrame:
+    """The partial sums of one complete run per batch (the smallest run id among those with rows).
+
+    A failed attempt leaves no visible files, so only committed runs compete.
+    """
+    parts = spark.read.parquet(out)
+    chosen = parts.groupBy("batch").agg(F.min("run").alias("run"))
+    return parts.join(chosen, ["batch", "run"], "left_semi")
+
+
 def _daily_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("XDSegID", utc_date("time_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -95,7 +108,7 @@ def running_daily_response(incidents: DataFrame, out: str, checkpoint: str, once
 
 def daily_response_table(spark: SparkSession, out: str) -> DataFrame:
     """Current daily means from the partial sums: one row per segment and day window."""
-    parts = spark.read.parquet(out)
+    parts = read_partials(spark, out)
     merged = parts.groupBy("XDSegID", "day").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("sum_response").alias("_sum"), F.sum("n_measured").alias("_n")
     )
@@ -133,7 +146,7 @@ def running_speed_windows(traffic: DataFrame, out: str, checkpoint: str, seconds
 
 def speed_window_table(spark: SparkSession, out: str, seconds: int = 900) -> DataFrame:
     """Current window summaries merged from the partials."""
-    merged = spark.read.parquet(out).groupBy("xd_id", "window_start").agg(
+    merged = read_partials(spark, out).groupBy("xd_id", "window_start").agg(
         F.sum("n_readings").alias("_n"),
         F.sum("sum_speed").alias("_speed"),
         F.min("min_speed").alias("min_speed"),
