@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def line_points(coordinates: str | Column) -> Column:
+    """A line's ``[[lon, lat, ...], ...]`` coordinate arrays as ``array<struct<lon, lat>>``, in order.
+
+    Repeated vertices are kept and any third ordinate is ignored.
+    """
+    coords = F.col(coordinates) if isinstance(coordinates, str) else coordinates
+    return F.transform(coords, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
+
+
 def has_vertices(geometry: str = "geometry") -> Column:
     """True when the line has at least one vertex (null and empty lines have none)."""
     return F.coalesce(F.size(F.col(geometry)) > 0, F.lit(False))

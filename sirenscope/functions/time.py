@@ -68,6 +68,19 @@ def midnight_epoch(date: str | Column) -> Column:
     return F.unix_date(_col(date)).cast("bigint") * F.lit(SECONDS_PER_DAY)
 
 
-def date_label(date: str | Column) -> Column:
-    """A date written ``yyyy-MM-dd``."""
-    return F.date_format(_col(date), "yyyy-MM-dd")
+def date_label(value: str | Column, epoch: bool = False) -> Column:
+    """A date, or with ``epoch`` the UTC date of epoch seconds, written ``yyyy-MM-dd``."""
+    v = _col(value)
+    if epoch:
+        v = F.date_from_unix_date(F.floor(v / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.date_format(v, "yyyy-MM-dd")
+
+
+def shift_days(date: str | Column, n: int) -> Column:
+    """The date ``n`` calendar days later (earlier when negative)."""
+    return F.date_add(_col(date), n)
+
+
+def day_literal(text: str) -> Column:
+    """An ISO ``yyyy-MM-dd`` string as a DATE literal."""
+    return F.to_date(F.lit(text))

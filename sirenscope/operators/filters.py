@@ -28,6 +28,11 @@ def valid_readings(traffic: DataFrame) -> DataFrame:
     return traffic.filter(F.col("speed") > 0)
 
 
+def segment_keyed(traffic: DataFrame) -> DataFrame:
+    """Traffic with ``xd_id`` renamed to ``XDSegID``, the incidents' and roads' name for the segment."""
+    return traffic.withColumnRenamed("xd_id", "XDSegID")
+
+
 def parse_day(day: str | dt.date) -> dt.date:
     """A ``yyyy-MM-dd`` string or a date as a date."""
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)

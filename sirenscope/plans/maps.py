@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sirenscope.functions.geometry import explode_vertices
 from sirenscope.functions.time import date_label, midnight_epoch
 from sirenscope.operators import maps as ops
+from sirenscope.operators.inspect import date_extent
 from sirenscope.operators import response as resp
 from sirenscope.operators.filters import MAP_COUNTY, around_date, filter_condition, filter_county
 from sirenscope.plans.common import save_and_read, station_weather, utc_range, within
@@ -112,7 +113,7 @@ def _drawable_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_date_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last date of the daily map as dates, UTC midnight epochs and labels."""
-    extent = _drawable_daily_means(spark, data_dir).agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+    extent = date_extent(_drawable_daily_means(spark, data_dir))
     return extent.select(
         "min_date",
         "max_date",

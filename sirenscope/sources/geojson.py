@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirenscope.functions.geometry import line_points
 from sirenscope.sources.tables import ROADS, VERTEX
 
 # Coordinates are kept as raw JSON text and parsed once the geometry type is known.
@@ -54,6 +55,6 @@ def read_geojson(
     if partitions:
         features = features.repartition(partitions)
     points = F.from_json(F.col("geometry.coordinates"), T.ArrayType(T.ArrayType(T.DoubleType())))
-    vertices = F.transform(points, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
+    vertices = line_points(points)
     geometry = F.when(F.col("geometry.type") == "LineString", vertices).cast(T.ArrayType(VERTEX))
     return features.select("properties.*", geometry.alias("geometry"))
