@@ -1,6 +1,6 @@
 """Weather reports bucketed by UTC hour, and the incident-weather pairing.
 
-The dashboard pairs every incident with every report of the selected
+Response analysis pairs every incident with every report of the selected
 stations in the same UTC date and hour (no location key), so an incident is
 counted once per report. Averages over that pairing are computed here from
 per-hour report counts instead of materialising the pairs: each incident row
@@ -16,7 +16,7 @@ from sirenscope.functions.time import hour_index, with_date_hour
 from sirenscope.operators.filters import SELECTED_STATIONS, filter_stations
 from sirenscope.session import broadcast_if_small
 
-# The twelve weather condition labels, in the dashboard's dropdown order.
+# The twelve weather condition labels, in display order.
 WEATHER_LABELS = (
     "Scattered clouds",
     "Few clouds",

@@ -1,10 +1,10 @@
-"""Map tables of the response dashboard: vertices, markers, extents, centres and dates.
+"""Tables behind a response-time map: vertices, markers, extents, centres and dates.
 
-The dashboard's data work (a date slider and a weather dropdown over
-per-segment means drawn on Davidson road vertices) runs here as Spark
-queries: means are computed once, joined to segment lines before the lines
-are exploded to vertices, and the colour-scale extent enters as a scalar
-subquery over the same means.
+A map front end offers a date slider and a weather dropdown over
+per-segment means drawn on Davidson road vertices; every table it needs is a
+Spark query here: means are computed once, joined to segment lines before
+the lines are exploded to vertices, and the colour-scale extent enters as a
+scalar subquery over the same means.
 """
 
 from __future__ import annotations
