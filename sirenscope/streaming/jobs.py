@@ -112,11 +112,11 @@ def daily_response_table(spark: SparkSession, out: str) -> DataFrame:
     merged = parts.groupBy("XDSegID", "day").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("sum_response").alias("_sum"), F.sum("n_measured").alias("_n")
     )
-    start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * DAY_SEC)
+    start = F.unix_date("day").cast("bigint") * DAY_SEC
     return merged.select(
         "XDSegID",
-        start.alias("window_start"),
-        (start + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + DAY_SEC).alias("window_end"),
         F.col("n_rows").cast("bigint").alias("n_rows"),
         F.try_divide(F.col("_sum"), F.col("_n")).alias("avg_response_time_sec"),
     )
@@ -156,7 +156,7 @@ def speed_window_table(spark: SparkSession, out: str, seconds: int = 900) -> Dat
     return merged.select(
         "xd_id",
         "window_start",
-        (F.col("window_start") + F.make_interval(secs=F.lit(seconds))).alias("window_end"),
+        F.timestamp_seconds(F.unix_seconds("window_start") + seconds).alias("window_end"),
         F.col("_n").cast("bigint").alias("n_readings"),
         (F.col("_speed") / F.col("_n")).alias("avg_speed"),
         "min_speed",

@@ -116,3 +116,19 @@ def test_nearest_matching_with_both_streams(spark, sf_small, scratch, incident_f
     _arrive(traffic_files[2:], tr_box)
     start()
     compare(jobs.nearest_match_table(spark, out), sf_small, reference_sql("stream_incident_traffic_nearest"))
+
+
+def test_window_bounds_do_not_follow_the_session_zone(spark, sf_small, scratch, incident_files):
+    out, ckpt = os.path.join(scratch, "partials"), os.path.join(scratch, "ckpt")
+    inbox = os.path.join(scratch, "inbox")
+    _arrive(incident_files, inbox)
+    jobs.running_daily_response(jobs.read_stream(spark, inbox, INCIDENTS), out, ckpt)
+    original = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        rows = jobs.daily_response_table(spark, out).selectExpr(
+            "unix_seconds(window_end) - unix_seconds(window_start) AS span", "unix_seconds(window_start) % 86400 AS off"
+        ).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert [(r.span, r.off) for r in rows] == [(86400, 0)]
