@@ -52,6 +52,24 @@ def response_by(current: DataFrame, *keys) -> DataFrame:
     return current.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_incidents"), mean_response())
 
 
+def response_by_road_attribute(current: DataFrame, roads: DataFrame, attribute: str) -> DataFrame:
+    """Incident count and mean response per value of a roads column, over incidents on known segments.
+
+    Incidents are first summed per segment (combined map-side), so however
+    many incidents one segment holds it reaches the roads join as one row.
+    """
+    per_segment = current.where(F.col("XDSegID").isNotNull()).groupBy("XDSegID").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("response_time_sec").alias("_sum"),
+        F.count("response_time_sec").alias("_measured"),
+    )
+    joined = per_segment.join(roads.select("XDSegID", attribute), "XDSegID")
+    return joined.groupBy(attribute).agg(
+        F.sum("_n").alias("n_incidents"),
+        F.try_divide(F.sum("_sum"), F.sum("_measured")).alias("avg_response_time_sec"),
+    )
+
+
 def nearest_rank_quantile(value: str, p: float) -> F.Column:
     """Smallest value with at least ``p`` of the group at or below it (nearest rank).
 

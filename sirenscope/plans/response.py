@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenscope.functions.time import utc_date, utc_hour
+from sirenscope.functions.time import hour_index, utc_date, utc_hour
 from sirenscope.operators import response as ops
 from sirenscope.operators.ingest import standard_label
 from sirenscope.operators.weather import (
     WEATHER_LABELS,
+    hourly_reports,
     weighted_count,
     weighted_mean,
     weighted_measured,
     with_pair_weights,
 )
 from sirenscope.plans.common import current_incidents, station_weather
+from sirenscope.session import broadcast_if_small
 from sirenscope.sources.tables import load
 
 RESPONSE_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec")
@@ -40,20 +42,16 @@ def unweighted_response_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unweighted_by_day(_incidents(spark, data_dir))
 
 
-def _current_on_roads(spark: SparkSession, data_dir: str, road_col: str) -> DataFrame:
-    current = current_incidents(spark, data_dir).select("XDSegID", "response_time_sec")
-    roads = load(spark, data_dir, "roads").select("XDSegID", road_col)
-    return current.join(roads, "XDSegID")
-
-
 def response_by_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean response per road class (FRC 1 = interstate ... 5 = very small road)."""
-    return ops.response_by(_current_on_roads(spark, data_dir, "FRC"), "FRC")
+    current = current_incidents(spark, data_dir).select("XDSegID", "response_time_sec")
+    return ops.response_by_road_attribute(current, load(spark, data_dir, "roads"), "FRC")
 
 
 def response_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean response per exact County value of the incident's segment."""
-    return ops.response_by(_current_on_roads(spark, data_dir, "County"), "County")
+    current = current_incidents(spark, data_dir).select("XDSegID", "response_time_sec")
+    return ops.response_by_road_attribute(current, load(spark, data_dir, "roads"), "County")
 
 
 def response_percentiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,15 +167,24 @@ def response_by_weather_and_road_class(spark: SparkSession, data_dir: str) -> Da
     Current incidents on known segments pair with every KBNA or KJWN report of
     their UTC hour; labels are mapped onto the twelve standard ones (case and
     surrounding space ignored), and hours without a usable label form the null
-    group. Separating road classes shows whether weather slows responses on
+    group. Incidents are summed per (segment, hour) before meeting the roads
+    and the per-hour label counts, so a busy segment or hour arrives as few
+    rows. Separating road classes shows whether weather slows responses on
     interstates and small roads alike.
     """
-    current = current_incidents(spark, data_dir).select("XDSegID", "time_utc", "response_time_sec")
-    roads = load(spark, data_dir, "roads").select("XDSegID", "FRC")
+    current = current_incidents(spark, data_dir).where(F.col("XDSegID").isNotNull())
+    per_hour = current.groupBy("XDSegID", hour_index("time_utc").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("response_time_sec").alias("_sum"),
+        F.count("response_time_sec").alias("_measured"),
+    )
+    on_roads = per_hour.join(load(spark, data_dir, "roads").select("XDSegID", "FRC"), "XDSegID")
     weather = station_weather(spark, data_dir).withColumn("description", standard_label("description"))
-    pairs = with_pair_weights(current.join(roads, "XDSegID"), weather, by_label=True)
-    return pairs.groupBy("FRC", "description").agg(
-        weighted_count().cast("bigint").alias("n_pairs"),
-        weighted_measured("response_time_sec").alias("n_measured"),
-        weighted_mean("response_time_sec").alias("avg_response_time_sec"),
+    labels = broadcast_if_small(hourly_reports(weather, by_label=True))
+    paired = on_roads.join(labels, "_hour", "left").withColumn("_pairs", F.coalesce("_pairs", F.lit(1)))
+    w = F.col("_pairs")
+    return paired.groupBy("FRC", "description").agg(
+        F.sum(F.col("_n") * w).cast("bigint").alias("n_pairs"),
+        F.sum(F.col("_measured") * w).cast("bigint").alias("n_measured"),
+        F.try_divide(F.sum(F.col("_sum") * w), F.sum(F.col("_measured") * w)).alias("avg_response_time_sec"),
     )
