@@ -30,16 +30,20 @@ def approx_distinct(value: str, lg_k: int = HLL_LG_K) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)), F.lit(0)).cast("bigint")
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, lowering all by the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept.nlargest(capacity)
+def _summaries(key: str, capacity: int, dtype: str):
+    """Per-partition Misra-Gries summary function for ``mapInPandas``.
+
+    Everything it needs is defined inside, so it is shipped to the Python
+    workers by value and needs no import of this package there.
+    """
 
+    def prune(counts: pd.Series) -> pd.Series:
+        # Keep at most ``capacity`` counters, lowering all by the (capacity+1)-th largest count.
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        return (counts[counts > cut] - cut).nlargest(capacity)
 
-def _summaries(key: str, capacity: int, dtype: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         rows = 0
@@ -47,11 +51,12 @@ def _summaries(key: str, capacity: int, dtype: str):
             rows += len(batch)
             counts = counts.add(batch[key].value_counts(), fill_value=0).astype("int64")
             if len(counts) > 2 * capacity:
-                counts = _misra_gries(counts, capacity)
-        counts = _misra_gries(counts, capacity)
-        out = pd.DataFrame({key: counts.index.astype(dtype), "_est": counts.values.astype("int64"), "_rows": 0})
-        total = pd.DataFrame({key: pd.array([None], dtype="Int64" if dtype == "int64" else "object"), "_est": [0], "_rows": [rows]})
-        yield pd.concat([out.astype({key: total[key].dtype}), total], ignore_index=True)
+                counts = prune(counts)
+        counts = prune(counts)
+        key_dtype = "Int64" if dtype == "int64" else "object"
+        out = pd.DataFrame({key: pd.array(counts.index, dtype=key_dtype), "_est": counts.values.astype("int64"), "_rows": 0})
+        total = pd.DataFrame({key: pd.array([None], dtype=key_dtype), "_est": [0], "_rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
 
     return summarise
 
