@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.functions.time import utc_date
 from sirenscope.operators.filters import parse_day
 from sirenscope.operators.versions import latest_versions
 from sirenscope.operators.weather import selected_weather
@@ -62,4 +61,4 @@ def save_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: t
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-__all__ = ["UTC", "current_incidents", "save", "save_and_read", "station_weather", "utc_date", "utc_range", "within"]
+__all__ = ["UTC", "current_incidents", "save", "save_and_read", "station_weather", "utc_range", "within"]
