@@ -188,3 +188,39 @@ def response_by_weather_and_road_class(spark: SparkSession, data_dir: str) -> Da
         F.sum(F.col("_measured") * w).cast("bigint").alias("n_measured"),
         F.try_divide(F.sum(F.col("_sum") * w), F.sum(F.col("_measured") * w)).alias("avg_response_time_sec"),
     )
+
+
+# Standard labels with precipitation; the other standard labels are dry.
+WET_LABELS = ("Light rain", "Moderate rain", "Heavy rain", "Mix snow/rain", "Light snow", "Heavy snow", "Snow")
+
+
+def segment_weather_sensitivity(spark: SparkSession, data_dir: str, min_measured: int = 5) -> DataFrame:
+    """Per segment: mean response under precipitation against dry weather, over the incident-weather pairing.
+
+    Current incidents pair with every KBNA or KJWN report of their UTC hour;
+    labels are mapped onto the standard twelve, precipitation labels count as
+    wet and the others as dry, and hours without a usable label are left out.
+    Segments need ``min_measured`` measured pairs in both groups. Incidents
+    are summed per (segment, hour) before the pairing.
+    """
+    current = current_incidents(spark, data_dir).where(F.col("XDSegID").isNotNull())
+    per_hour = current.groupBy("XDSegID", hour_index("time_utc").alias("_hour")).agg(
+        F.sum("response_time_sec").alias("_sum"), F.count("response_time_sec").alias("_measured")
+    )
+    weather = station_weather(spark, data_dir).withColumn("description", standard_label("description"))
+    labels = broadcast_if_small(hourly_reports(weather.where(F.col("description").isNotNull()), by_label=True))
+    paired = per_hour.join(labels, "_hour").withColumn("_wet", F.col("description").isin(*WET_LABELS))
+    w = F.col("_pairs")
+
+    def side(wet: bool, name: str) -> list:
+        pick = F.col("_wet") == F.lit(wet)
+        measured = F.sum(F.when(pick, F.col("_measured") * w))
+        return [
+            F.coalesce(measured, F.lit(0)).cast("bigint").alias(f"n_{name}"),
+            F.try_divide(F.sum(F.when(pick, F.col("_sum") * w)), measured).alias(f"avg_{name}_sec"),
+        ]
+
+    per_segment = paired.groupBy("XDSegID").agg(*side(False, "dry"), *side(True, "wet"))
+    return per_segment.where((F.col("n_dry") >= min_measured) & (F.col("n_wet") >= min_measured)).withColumn(
+        "wet_minus_dry_sec", F.col("avg_wet_sec") - F.col("avg_dry_sec")
+    )
