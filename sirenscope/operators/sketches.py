@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirenscope.session import materialize
+
 # Rank accuracy of percentile_approx: relative rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2 ** 14) = 0.8%.
@@ -69,7 +71,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     the summaries in the shuffle keeps that bound for the whole table. Keys
     whose merged estimate reaches ``support - error`` of the rows are
     returned: all keys at ``support`` are found, and no key below
-    ``support - 2 * error`` is. The row total rides along in the summaries.
+    ``support - 2 * error`` is. The row total rides along in the summaries,
+    which are checkpointed to the shared checkpoint folder, so the table is
+    scanned once and the filter and the total both read the small summary.
     """
     capacity = math.ceil(1 / error)
     key_type = df.schema[key].dataType
@@ -82,6 +86,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
         .groupBy(key)
         .agg(F.sum("_est").alias("est_rows"), F.sum("_rows").alias("_rows"))
     )
+    merged = materialize(merged)
     total = merged.where(F.col(key).isNull()).select(F.sum("_rows")).scalar()
     return merged.where(F.col(key).isNotNull() & (F.col("est_rows") >= (support - error) * total)).select(
         key, F.col("est_rows").cast("bigint").alias("est_rows")

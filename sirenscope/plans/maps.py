@@ -21,7 +21,7 @@ from sirenscope.operators.inspect import date_extent
 from sirenscope.operators import response as resp
 from sirenscope.operators.filters import MAP_COUNTY, around_date, filter_condition, filter_county
 from sirenscope.plans.common import save_and_read, station_weather, utc_range, within
-from sirenscope.session import fresh_dir
+from sirenscope.session import fresh_dir, materialize
 from sirenscope.sources.tables import load
 
 # Day the tests and the default map use; the window is ±10 days around it.
@@ -74,8 +74,12 @@ def response_map_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_
 
 
 def response_map_by_weather(spark: SparkSession, data_dir: str, description: str = "Clear Sky") -> DataFrame:
-    """Markers of mean response per Davidson vertex under one exact weather label, with marker sizes."""
-    means = filter_condition(_condition_means(spark, data_dir), description)
+    """Markers of mean response per Davidson vertex under one exact weather label, with marker sizes.
+
+    The per-segment means (one row per segment) are materialised once, so the
+    colour-scale extent and the markers do not each rescan the incidents.
+    """
+    means = materialize(filter_condition(_condition_means(spark, data_dir), description))
     lines = _lines(spark, data_dir)
     markers = ops.attach_vertices(means, lines).select(
         "XDSegID", "vertex_idx", "lon", "lat", "description", "avg_response_time_sec"

@@ -17,7 +17,7 @@ from sirenscope.operators.weather import (
     with_pair_weights,
 )
 from sirenscope.plans.common import current_incidents, station_weather
-from sirenscope.session import broadcast_if_small
+from sirenscope.session import broadcast_if_small, materialize
 from sirenscope.sources.tables import load
 
 RESPONSE_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec")
@@ -104,6 +104,7 @@ def weather_effect_vs_clear(spark: SparkSession, data_dir: str) -> DataFrame:
         weighted_measured("response_time_sec").alias("n_measured"),
         weighted_mean("response_time_sec").alias("avg_response_time_sec"),
     )
+    per_label = materialize(per_label)
     clear = per_label.where(F.col("description") == "Clear Sky").select(F.max("avg_response_time_sec")).scalar()
     return per_label.withColumn("diff_vs_clear_sec", F.col("avg_response_time_sec") - clear)
 

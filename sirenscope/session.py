@@ -29,6 +29,27 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared working folder when no folder is set yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = work_dir(spark)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    The rows are written to the shared checkpoint folder, so every later use
+    (a scalar subquery and the main query, say) reads them instead of
+    recomputing them, and a lost executor does not force a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder under the working folder for one run."""
     return f"{work_dir(spark)}/sirenscope/{job}/{uuid.uuid4().hex}"
