@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sirenscope.plans.common import station_weather
 from sirenscope.session import fresh_dir
-from sirenscope.sources.tables import INCIDENTS, TRAFFIC
+from sirenscope.sources.tables import INCIDENTS, TRAFFIC, table_path
 from sirenscope.streaming import jobs
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream table ``name`` of a tables folder, stored either as one file or as a folder of files.
+
+    Spark's own listing tells the two apart: a single ``<name>.parquet`` file
+    is streamed from its folder with a file-name filter, a folder directly.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return jobs.read_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+    return jobs.read_stream(spark, path, schema)
+
+
 def _incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.read_stream(spark, data_dir, INCIDENTS, glob="incidents.parquet")
+    return table_stream(spark, data_dir, "incidents", INCIDENTS)
 
 
 def _traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.read_stream(spark, data_dir, TRAFFIC, glob="traffic.parquet")
+    return table_stream(spark, data_dir, "traffic", TRAFFIC)
 
 
 def stream_incident_weather(spark: SparkSession, data_dir: str) -> DataFrame:

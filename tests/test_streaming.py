@@ -132,3 +132,14 @@ def test_window_bounds_do_not_follow_the_session_zone(spark, sf_small, scratch,
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert [(r.span, r.off) for r in rows] == [(86400, 0)]
+
+
+def test_tables_stored_as_folders_stream_too(spark, sf_small, scratch):
+    from sirenscope.plans.streams import stream_incident_dedup
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(sf_small, "incidents.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "incidents.parquet")
+    )
+    compare(stream_incident_dedup(spark, folder), sf_small, reference_sql("stream_incident_dedup"))
+    compare(stream_incident_dedup(spark, sf_small), sf_small, reference_sql("stream_incident_dedup"))
