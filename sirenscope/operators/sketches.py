@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from sirenscope.session import materialize
 
-# Rank accuracy of percentile_approx: relative rank error at most 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of percentile_approx: rank error at most n / accuracy (0.1% of a group),
+# ten times inside a 1% rank tolerance while keeping per-group sketches small.
+QUANTILE_ACCURACY = 1_000
 # log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2 ** 14) = 0.8%.
 HLL_LG_K = 14
 
