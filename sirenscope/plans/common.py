@@ -15,9 +15,18 @@ from sirenscope.sources.tables import load
 UTC = dt.timezone.utc
 
 
-def current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current incidents table: the latest loaded version of each incident."""
-    return latest_versions(load(spark, data_dir, "incidents"))
+def current_incidents(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The current incidents table: the latest loaded version of each incident.
+
+    With ``cols``, only incident_id, load_time and those columns are read and
+    carried through the version pick (the pick's struct hides columns from
+    Catalyst's pruning, so callers name what they use).
+    """
+    incidents = load(spark, data_dir, "incidents")
+    if cols:
+        keep = ["incident_id", "load_time", *[c for c in cols if c not in ("incident_id", "load_time")]]
+        incidents = incidents.select(*keep)
+    return latest_versions(incidents)
 
 
 def station_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = broadcast_if_small(
         station_weather(spark, data_dir).select(hour_index("timestamp_utc").alias("_hour")).distinct()
     )
-    current = with_date_hour(current_incidents(spark, data_dir).select("incident_id", "time_utc"))
+    current = with_date_hour(current_incidents(spark, data_dir, "time_utc").select("incident_id", "time_utc"))
     missing = current.withColumn("_hour", hour_index("time_utc")).join(reported, "_hour", "left_anti")
     return missing.select("incident_id", "time_utc", "date", "hour")
 

@@ -44,19 +44,19 @@ def unweighted_response_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_by_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean response per road class (FRC 1 = interstate ... 5 = very small road)."""
-    current = current_incidents(spark, data_dir).select("XDSegID", "response_time_sec")
+    current = current_incidents(spark, data_dir, "XDSegID", "response_time_sec")
     return ops.response_by_road_attribute(current, load(spark, data_dir, "roads"), "FRC")
 
 
 def response_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean response per exact County value of the incident's segment."""
-    current = current_incidents(spark, data_dir).select("XDSegID", "response_time_sec")
+    current = current_incidents(spark, data_dir, "XDSegID", "response_time_sec")
     return ops.response_by_road_attribute(current, load(spark, data_dir, "roads"), "County")
 
 
 def response_percentiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of response time per segment."""
-    measured = current_incidents(spark, data_dir).where(
+    measured = current_incidents(spark, data_dir, "XDSegID", "response_time_sec").where(
         F.col("XDSegID").isNotNull() & F.col("response_time_sec").isNotNull()
     )
     return measured.groupBy("XDSegID").agg(
@@ -69,13 +69,13 @@ def response_percentiles_by_segment(spark: SparkSession, data_dir: str) -> DataF
 
 def response_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current incidents and mean response per UTC hour of day."""
-    current = current_incidents(spark, data_dir)
+    current = current_incidents(spark, data_dir, "time_utc", "response_time_sec")
     return ops.response_by(current, utc_hour("time_utc").alias("hour"))
 
 
 def response_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly count, measured count and mean response of current incidents."""
-    current = current_incidents(spark, data_dir)
+    current = current_incidents(spark, data_dir, "time_utc", "response_time_sec")
     return current.groupBy(F.trunc(utc_date("time_utc"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_incidents"),
         F.count("response_time_sec").alias("n_measured"),
@@ -122,7 +122,7 @@ def _ranked(df: DataFrame, k: int, *order) -> DataFrame:
 def top_segments_by_incidents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` segments with the most current incidents (ties: smaller XDSegID first)."""
     counts = (
-        current_incidents(spark, data_dir)
+        current_incidents(spark, data_dir, "XDSegID")
         .where(F.col("XDSegID").isNotNull())
         .groupBy("XDSegID")
         .agg(F.count(F.lit(1)).alias("n_incidents"))
@@ -133,7 +133,7 @@ def top_segments_by_incidents(spark: SparkSession, data_dir: str, k: int = 10) -
 def slowest_segments(spark: SparkSession, data_dir: str, k: int = 10, min_measured: int = 20) -> DataFrame:
     """The ``k`` segments with the highest mean response among those with ``min_measured`` measured incidents."""
     stats = (
-        current_incidents(spark, data_dir)
+        current_incidents(spark, data_dir, "XDSegID", "response_time_sec")
         .where(F.col("XDSegID").isNotNull())
         .groupBy("XDSegID")
         .agg(F.count("response_time_sec").alias("n_measured"), F.avg("response_time_sec").alias("avg_response_time_sec"))
@@ -153,7 +153,9 @@ def response_by_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
     Call types are compared after trimming white space and upper-casing, so
     spelling variants of one kind of call fall together; null is one group.
     """
-    current = current_incidents(spark, data_dir).withColumn("call_type", _trimmed_upper("call_type"))
+    current = current_incidents(spark, data_dir, "call_type", "response_time_sec").withColumn(
+        "call_type", _trimmed_upper("call_type")
+    )
     return current.groupBy("call_type").agg(
         F.count(F.lit(1)).alias("n_incidents"),
         F.count("response_time_sec").alias("n_measured"),
@@ -173,7 +175,9 @@ def response_by_weather_and_road_class(spark: SparkSession, data_dir: str) -> Da
     rows. Separating road classes shows whether weather slows responses on
     interstates and small roads alike.
     """
-    current = current_incidents(spark, data_dir).where(F.col("XDSegID").isNotNull())
+    current = current_incidents(spark, data_dir, "XDSegID", "time_utc", "response_time_sec").where(
+        F.col("XDSegID").isNotNull()
+    )
     per_hour = current.groupBy("XDSegID", hour_index("time_utc").alias("_hour")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("response_time_sec").alias("_sum"),
@@ -204,7 +208,9 @@ def segment_weather_sensitivity(spark: SparkSession, data_dir: str, min_measured
     Segments need ``min_measured`` measured pairs in both groups. Incidents
     are summed per (segment, hour) before the pairing.
     """
-    current = current_incidents(spark, data_dir).where(F.col("XDSegID").isNotNull())
+    current = current_incidents(spark, data_dir, "XDSegID", "time_utc", "response_time_sec").where(
+        F.col("XDSegID").isNotNull()
+    )
     per_hour = current.groupBy("XDSegID", hour_index("time_utc").alias("_hour")).agg(
         F.sum("response_time_sec").alias("_sum"), F.count("response_time_sec").alias("_measured")
     )

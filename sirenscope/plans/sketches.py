@@ -14,7 +14,7 @@ from sirenscope.sources.tables import load
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of response time per segment, exact counts."""
-    measured = current_incidents(spark, data_dir).where(
+    measured = current_incidents(spark, data_dir, "XDSegID", "response_time_sec").where(
         F.col("XDSegID").isNotNull() & F.col("response_time_sec").isNotNull()
     )
     q = approx_quantiles("response_time_sec", [0.5, 0.9])

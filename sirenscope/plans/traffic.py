@@ -29,7 +29,7 @@ def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_incidents(spark, data_dir).select(*ops.INCIDENT_COLS)
+    return current_incidents(spark, data_dir, *ops.INCIDENT_COLS).select(*ops.INCIDENT_COLS)
 
 
 def valid_traffic_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,8 @@ def test_valid_speed_filter_is_pushed(spark, sf_small):
 def test_only_topk_windows_lack_partitioning(spark, sf_small):
     for df in (maps.window_extent_every_day(spark, sf_small), quality.weather_coverage_gaps(spark, sf_small)):
         assert "Window" not in plan(df)
+
+
+def test_current_incidents_read_only_the_columns_used(spark, sf_small):
+    text = plan(response.response_by_hour_of_day(spark, sf_small))
+    assert "ReadSchema: struct<incident_id:bigint,time_utc:timestamp,response_time_sec:double,load_time:timestamp>" in text
