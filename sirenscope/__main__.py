@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     fn = queries[args.query]
     params = dict(p.split("=", 1) for p in args.param)
     kwargs = {k: _coerce(fn, k, v) for k, v in params.items()}
-    spark = SparkSession.builder.appName(f"sirenscope-{args.query}").getOrCreate()
+    spark = SparkSession.builder.appName(f"sirenscope-{args.query}").config("spark.ui.enabled", "false").getOrCreate()
     fn(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
 
 
