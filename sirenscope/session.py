@@ -58,9 +58,13 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unhinted, so Spark plans a shuffle
-    join (with adaptive skew splitting) instead.
+    ``df`` is computed once and stored in the shared checkpoint folder; the
+    count reads the stored rows and the join uses them, so the inputs behind
+    ``df`` are scanned a single time. Beyond the bound the stored rows are
+    returned unhinted and Spark plans a shuffle join (with adaptive skew
+    splitting) instead.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    stored = materialize(df)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored

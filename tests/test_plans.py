@@ -39,16 +39,24 @@ def test_no_python_and_no_nested_loops(spark, sf_small, query):
 
 
 def test_station_filter_and_columns_reach_the_scans(spark, sf_small):
+    from sirenscope.operators.weather import hourly_reports
+    from sirenscope.plans.common import station_weather
+
+    assert "PushedFilters: [In(station_id, [KBNA,KJWN])]" in plan(hourly_reports(station_weather(spark, sf_small)))
     text = plan(response.response_by_day(spark, sf_small))
-    assert "PushedFilters: [In(station_id, [KBNA,KJWN])]" in text
     assert "ReadSchema: struct<time_utc:timestamp,XDSegID:bigint,response_time_sec:double>" in text
+    # The per-hour report counts are stored once and joined from the stored rows.
+    assert "weather.parquet" not in text
 
 
 def test_daily_map_scans_only_its_time_range(spark, sf_small):
+    from sirenscope.plans.common import station_weather, utc_range, within
+
     text = plan(maps.response_map_by_date(spark, sf_small, "2021-07-15", 10))
     assert "GreaterThanOrEqual(time_utc,2021-07-05" in text
     assert "LessThan(time_utc,2021-07-26" in text
-    assert "GreaterThanOrEqual(timestamp_utc,2021-07-05" in text
+    weather = plan(within(station_weather(spark, sf_small), "timestamp_utc", *utc_range("2021-07-15", 10)))
+    assert "GreaterThanOrEqual(timestamp_utc,2021-07-05" in weather
 
 
 def test_valid_speed_filter_is_pushed(spark, sf_small):
