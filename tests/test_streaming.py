@@ -143,3 +143,20 @@ def test_tables_stored_as_folders_stream_too(spark, sf_small, scratch):
     )
     compare(stream_incident_dedup(spark, folder), sf_small, reference_sql("stream_incident_dedup"))
     compare(stream_incident_dedup(spark, sf_small), sf_small, reference_sql("stream_incident_dedup"))
+
+
+def test_nearest_matching_with_a_watermark(spark, sf_small, scratch, incident_files):
+    traffic_files = _split(os.path.join(sf_small, "traffic.parquet"), os.path.join(scratch, "tsplit"), "traffic", 3)
+    out, ckpt = os.path.join(scratch, "pairs"), os.path.join(scratch, "ckpt")
+    inc_box, tr_box = os.path.join(scratch, "inc"), os.path.join(scratch, "tr")
+    _arrive(incident_files, inc_box)
+    _arrive(traffic_files, tr_box)
+    # A watermark wider than the whole year keeps every pair joinable.
+    jobs.match_nearby_readings(
+        jobs.read_stream(spark, inc_box, INCIDENTS, max_files=3),
+        jobs.read_stream(spark, tr_box, TRAFFIC, max_files=1),
+        out,
+        ckpt,
+        watermark="400 days",
+    )
+    compare(jobs.nearest_match_table(spark, out), sf_small, reference_sql("stream_incident_traffic_nearest"))
