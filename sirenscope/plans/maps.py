@@ -139,12 +139,15 @@ def window_extent_every_day(spark: SparkSession, data_dir: str, days: int = DEFA
     Means are reduced to one row per date, each copied to the ``2 * days + 1``
     dates whose window holds it, and combined per target date: no sliding
     window over a single partition. Dates without any mean in range have a
-    null extent and ``n_means`` 0.
+    null extent and ``n_means`` 0. The per-date table (one row per date) is
+    stored once and feeds both the spread and the date domain.
     """
-    per_date = _drawable_daily_means(spark, data_dir).groupBy("date").agg(
-        F.min("avg_response_time_sec").alias("_lo"),
-        F.max("avg_response_time_sec").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
+    per_date = materialize(
+        _drawable_daily_means(spark, data_dir).groupBy("date").agg(
+            F.min("avg_response_time_sec").alias("_lo"),
+            F.max("avg_response_time_sec").alias("_hi"),
+            F.count(F.lit(1)).alias("_n"),
+        )
     )
     offsets = per_date.withColumn("_k", F.explode(F.sequence(F.lit(-days), F.lit(days))))
     spread = offsets.select(F.date_add("date", F.col("_k")).alias("date"), "_lo", "_hi", "_n")
