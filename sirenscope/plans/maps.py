@@ -54,23 +54,29 @@ def _condition_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.response_by_weather(incidents, station_weather(spark, data_dir))
 
 
-def _window_markers(spark: SparkSession, data_dir: str, day, days: int) -> tuple[DataFrame, DataFrame]:
-    """(vertex rows, segment-day means on drawable lines) of the daily map for ``day ± days``."""
-    means = around_date(_daily_means(spark, data_dir, utc_range(day, days)), day, days)
-    lines = _lines(spark, data_dir)
-    markers = ops.attach_vertices(means, lines).select(
-        "XDSegID", "vertex_idx", "lon", "lat", "date", "avg_response_time_sec"
-    )
-    return markers, ops.on_lines(means, lines)
+def _window_means(spark: SparkSession, data_dir: str, day, days: int) -> DataFrame:
+    """Segment-day means of the dates ``day ± days``, scanning only that UTC time range."""
+    return around_date(_daily_means(spark, data_dir, utc_range(day, days)), day, days)
+
+
+def _markers(means: DataFrame, lines: DataFrame) -> DataFrame:
+    return ops.attach_vertices(means, lines).select("XDSegID", "vertex_idx", "lon", "lat", "date", "avg_response_time_sec")
+
+
+def _window_markers(spark: SparkSession, data_dir: str, day, days: int) -> DataFrame:
+    """Vertex rows of the daily map for ``day ± days``."""
+    return _markers(_window_means(spark, data_dir, day, days), _lines(spark, data_dir))
 
 
 def response_map_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:
     """Markers of daily mean response per Davidson vertex for ``day ± days``, with marker sizes.
 
-    Only incidents and reports inside the window's UTC range are scanned.
+    Only incidents and reports inside the window's UTC range are scanned, and
+    the window's means are stored once for both the markers and their extent.
     """
-    markers, means = _window_markers(spark, data_dir, day, days)
-    return ops.with_marker_size(markers, means)
+    means = materialize(_window_means(spark, data_dir, day, days))
+    lines = _lines(spark, data_dir)
+    return ops.with_marker_size(_markers(means, lines), ops.on_lines(means, lines))
 
 
 def response_map_by_weather(spark: SparkSession, data_dir: str, description: str = "Clear Sky") -> DataFrame:
@@ -89,8 +95,7 @@ def response_map_by_weather(spark: SparkSession, data_dir: str, description: str
 
 def map_center_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:
     """Mean latitude and longitude of the daily map's marker rows, and their number."""
-    markers, _ = _window_markers(spark, data_dir, day, days)
-    return ops.map_center(markers)
+    return ops.map_center(_window_markers(spark, data_dir, day, days))
 
 
 def map_center_by_weather(spark: SparkSession, data_dir: str, description: str = "Clear Sky") -> DataFrame:
@@ -101,7 +106,7 @@ def map_center_by_weather(spark: SparkSession, data_dir: str, description: str =
 
 def response_extent_window(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:
     """Colour-scale extent of the daily map around ``day``: min and max mean, rows and null means."""
-    markers, _ = _window_markers(spark, data_dir, day, days)
+    markers = _window_markers(spark, data_dir, day, days)
     v = F.col("avg_response_time_sec")
     return markers.agg(
         F.min(v).alias("min_avg"),

@@ -52,7 +52,7 @@ def test_station_filter_and_columns_reach_the_scans(spark, sf_small):
 def test_daily_map_scans_only_its_time_range(spark, sf_small):
     from sirenscope.plans.common import station_weather, utc_range, within
 
-    text = plan(maps.response_map_by_date(spark, sf_small, "2021-07-15", 10))
+    text = plan(maps.map_center_by_date(spark, sf_small, "2021-07-15", 10))
     assert "GreaterThanOrEqual(time_utc,2021-07-05" in text
     assert "LessThan(time_utc,2021-07-26" in text
     weather = plan(within(station_weather(spark, sf_small), "timestamp_utc", *utc_range("2021-07-15", 10)))
