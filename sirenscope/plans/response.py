@@ -231,3 +231,18 @@ def segment_weather_sensitivity(spark: SparkSession, data_dir: str, min_measured
     return per_segment.where((F.col("n_dry") >= min_measured) & (F.col("n_wet") >= min_measured)).withColumn(
         "wet_minus_dry_sec", F.col("avg_wet_sec") - F.col("avg_dry_sec")
     )
+
+
+def response_by_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current incidents, measured count, mean and nearest-rank median response per number of units dispatched.
+
+    Null unit counts form one group. Larger dispatches usually mean more
+    serious calls, so this separates call severity from weather and traffic.
+    """
+    current = current_incidents(spark, data_dir, "unit_count", "response_time_sec")
+    return current.groupBy("unit_count").agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count("response_time_sec").alias("n_measured"),
+        F.avg("response_time_sec").alias("avg_response_time_sec"),
+        ops.nearest_rank_quantile("response_time_sec", 0.5).alias("median_sec"),
+    )
