@@ -21,7 +21,7 @@ from sirenscope.llm.tables import fold, table
 from sirenscope.llm.words import LOWER, encode_words, hash_words, list_array, mix, row_of, slices, split_words
 from sirenscope.session import fresh_dir
 
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_TOKENS = 2_000_000
 # Counts up to this are discounted by Good and Turing's estimate, higher ones by as much as this one.
 TURING = 5
