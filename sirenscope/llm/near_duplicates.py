@@ -20,9 +20,11 @@ BANDS, BAND_ROWS = 38, 5
 HASHES = 192
 BITS = 2
 LANES = 64 // BITS
-# Candidates estimated below this are dropped: five standard errors under the least similarity.
-LEAST_ESTIMATE = 0.56
+# Candidates estimated below this are dropped: four standard errors under the least similarity.
+LEAST_ESTIMATE = 0.6
 SLICE_BYTES = 1 << 20
+# How often band buckets are compared with a single member before all that is left.
+HUB_TURNS = 3
 
 _RANDOM = np.random.default_rng(11)
 FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,13 +104,17 @@ def estimate(one: Column, other: Column) -> Column:
     return (share - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
+def alike(size: str, other_size: str, one: str, other: str) -> Column:
+    """Whether two sets can be similar enough by their sizes and probably are by their signatures."""
+    sizes = 100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size)
+    return sizes & (estimate(F.col(one), F.col(other)) >= LEAST_ESTIMATE)
+
+
 def confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are similar enough."""
-    signature = sketches.select("id", "signature")
-    likely = (
-        pairs.join(signature.toDF("a", "one"), "a").join(signature.toDF("b", "other"), "b")
-        .filter(estimate(F.col("one"), F.col("other")) >= LEAST_ESTIMATE).select("a", "b")
-    )
+    known = sketches.select("id", "size", "signature")
+    both = pairs.join(known.toDF("a", "size", "one"), "a").join(known.toDF("b", "other_size", "other"), "b")
+    likely = both.filter(alike("size", "other_size", "one", "other")).select("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "b_text", SLICE_BYTES):
@@ -151,10 +157,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Documents are linked if their sets of five-word shingles have a similarity
     of at least 0.75, and grouped by links. Copies go by the smallest key among
-    them. In each band bucket all documents are compared with its smallest
-    member first; then, between groups that still differ, with every other
-    member. So a large group of near copies costs one comparison each, and no
-    pair that shares a band is left out.
+    them. In each band bucket all documents are first compared with one member,
+    another one each turn; then, between groups that still differ, with every
+    other member. So a large group of near copies costs a few comparisons
+    each, and no pair that shares a band is left out.
 
     Documents without words are linked with nothing. Rows without a key have
     no component. Rows that share a key stand for one document, linked if any
@@ -167,21 +173,31 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text")).join(first.select("id"), "id", "left_semi")
 
     members = first.select("id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last").drop("last")
-    shared = materialize(members.join(hubs, "band"))
-    links = materialize(confirm(shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), first, texts))
-    groups = components(links)
-
-    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(apart.filter("low != high").select("band", "main"), "band").filter("id != hub")
-    strangers = placed.filter("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("a_component"))
-    others = placed.select("band", F.col("id").alias("b"), "component", "main")
+    several = members.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = members.join(several, "band")
+    # The text that others are edits of shares the most bands with them, so it is the first to compare with.
+    shared = materialize(shared.join(shared.groupBy("id").agg(F.sum("members").alias("shares")), "id").drop("members"))
+    links, groups = None, first.select("id", F.col("id").alias("component"))
+    for turn in range(HUB_TURNS):
+        placed = _differing(shared, groups)
+        order = F.xxhash64("id", F.lit(turn)) if turn else -F.col("shares")
+        hub = F.min(F.struct(order.alias("order"), "id", "component")).alias("hub")
+        pairs = placed.join(placed.groupBy("band").agg(hub), "band").filter("component != hub.component")
+        found = materialize(confirm(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), first, texts))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = materialize(components(links))
+
+    placed = _differing(shared, groups).join(first.select("id", "size", "signature"), "id")
+    placed = placed.join(placed.groupBy("band").agg(F.mode("component").alias("main")), "band")
+    strangers = placed.filter("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("a_size"), F.col("signature").alias("one"))
     # Two strangers meet twice; one order of them is enough.
-    rest = strangers.join(others, "band").filter("a_component != component and (component = main or a < b)").select("a", "b").distinct()
-    more = materialize(confirm(rest, first, texts))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    apart = (F.col("component") != F.col("other")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))
+    rest = strangers.join(placed, (strangers["band"] == placed["band"]) & apart & alike("a_size", "size", "one", "signature")).select("a", F.col("id").alias("b")).distinct()
+    found = materialize(confirm(rest, first, texts))
+    if not found.isEmpty():
+        groups = components(found if links is None else links.union(found))
 
     placed = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("same", "size", F.coalesce("component", "first").alias("component"))
     return sketches.join(placed, ["same", "size"], "left").select(
@@ -189,6 +205,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
 
 
+def _differing(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (band, id) with their component, of the bands where components differ."""
+    placed = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return placed.join(apart.select("band"), "band")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document, and whether it is the one to keep."""
     groups = group_near_duplicates(table(spark, data_dir, "documents"))
