@@ -32,7 +32,7 @@ PAIR = np.uint64(0xD1342543DE82EF95)
 
 def squeeze(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, those of equal significance together."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -223,8 +223,8 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
         # Backoff weights: this block's share of their sums, and the texts that need them.
         own = own.astype(bool)
         size = len(block.hashes)
-        lost = np.bincount(block.pair_before[own], (pair - pairs(pair))[own], size)
-        lower = np.bincount(block.pair_before[own], alone[block.pair_token[own]], size)
+        lost = np.bincount(block.pair_before[own], (pair - pairs(pair))[own], size).astype(np.float64)
+        lower = np.bincount(block.pair_before[own], alone[block.pair_token[own]], size).astype(np.float64)
         needed = backed_off[block.pair]
         texts, wanted = block.row[needed], block.before[needed]
         order = np.argsort(wanted, kind="stable")
@@ -258,7 +258,7 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
         found = []
         for (block, _, _, _, asked, texts), mine in zip(parts, np.split(weight[where], np.cumsum([len(h) for h in hashes])[:-1])):
             which, of = np.unique(texts, return_inverse=True)
-            found.append(pa.table({"block": np.full(len(which), block), "row": which.astype(np.int64), "backoff": np.bincount(of, np.repeat(mine, asked), len(which))}))
+            found.append(pa.table({"block": np.full(len(which), block), "row": which.astype(np.int64), "backoff": np.bincount(of, np.repeat(mine, asked), len(which)).astype(np.float64)}))
         return pa.concat_tables(found)
 
     kind = rows.schema["key"].dataType.simpleString()

@@ -138,7 +138,7 @@ def trees(vectors: DataFrame, parts: int) -> DataFrame:
     """Rows (id, vector) dealt evenly over ``parts`` cover trees, with the number of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema) if (batches := list(batches)) else None
+        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if rows is not None and rows.num_rows:
             lists = rows.column("vector").combine_chunks()
             sizes = np.diff(lists.offsets.to_numpy())
@@ -147,7 +147,6 @@ def trees(vectors: DataFrame, parts: int) -> DataFrame:
             tree = CoverTree.build(rows.column("id").to_numpy(), points)
             yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), *(pa.array([b], pa.binary()) for b in tree.pack())], [*names])
 
-    schema = pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.field("element", pa.int64())))])
     names = ["number", "ids", "points", "nodes", "radii"]
     return vectors.repartition(parts).mapInArrow(run, "number long, ids binary, points binary, nodes binary, radii binary")
 
