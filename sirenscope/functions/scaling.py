@@ -22,3 +22,9 @@ def scale_between(x: Column, lo: Column, hi: Column, size_min: float = SIZE_MIN,
     ``positive_or_zero`` later turns into 0.
     """
     return F.try_divide(x - lo, hi - lo) * F.lit(size_max - size_min) + F.lit(size_min)
+
+
+def congestion_band(congestion: str) -> Column:
+    """Lower end of the tenth that a congestion between 0 and 1 lies in; 1 belongs to the last, null to none."""
+    value = F.col(congestion)
+    return F.when(value.isNotNull(), F.least(F.floor(value * 10), F.lit(9)) / 10)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sirenscope.functions.time import hour_index, with_date_hour
 from sirenscope.operators.filters import SELECTED_STATIONS, filter_stations
-from sirenscope.session import broadcast_if_small
 
 # The twelve weather condition labels, in display order.
 WEATHER_LABELS = (
@@ -42,13 +41,12 @@ def join_weather(incidents: DataFrame, weather_sel: DataFrame, weather_cols: tup
     """Left join of incidents with every selected report of the same UTC date and hour.
 
     ``weather_sel`` must carry ``date`` and ``hour`` (see ``selected_weather``).
-    An incident without a report stays once with null weather columns. The
-    report side is broadcast when its counted size allows; otherwise Spark
-    shuffles both sides on (date, hour) and splits skewed hours adaptively.
+    An incident without a report stays once with null weather columns. Spark
+    chooses the join by the reports' size and splits skewed hours adaptively.
     """
     cols = weather_cols or tuple(c for c in weather_sel.columns if c not in ("date", "hour"))
     reports = weather_sel.select("date", "hour", *cols)
-    return with_date_hour(incidents).join(broadcast_if_small(reports), ["date", "hour"], "left")
+    return with_date_hour(incidents).join(reports, ["date", "hour"], "left")
 
 
 def hourly_reports(weather_sel: DataFrame, by_label: bool = False) -> DataFrame:
@@ -64,10 +62,10 @@ def with_pair_weights(df: DataFrame, weather_sel: DataFrame, ts: str = "time_utc
 
     With ``by_label`` a row is repeated once per distinct label reported in its
     hour and ``_pairs`` counts the reports with that label; ``description`` is
-    null (one pair) when the hour has no report. The per-hour table is small
-    and broadcast after a size check.
+    null (one pair) when the hour has no report. The per-hour table is small,
+    whatever the number of reports.
     """
-    counts = broadcast_if_small(hourly_reports(weather_sel, by_label))
+    counts = hourly_reports(weather_sel, by_label)
     keyed = df.withColumn("_hour", hour_index(ts))
     joined = keyed.join(counts, "_hour", "left")
     return joined.withColumn("_pairs", F.coalesce(F.col("_pairs"), F.lit(1))).drop("_hour")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenscope.functions.time import hour_index, with_date_hour
 from sirenscope.operators.weather import join_weather
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather
-from sirenscope.session import broadcast_if_small, fresh_dir
+from sirenscope.session import fresh_dir
 from sirenscope.sources.tables import load
 
 WEATHER_JOIN_COLS = (
@@ -42,9 +42,7 @@ def incident_weather_join(spark: SparkSession, data_dir: str, out: str | None =
 
 def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current incidents with no selected report in their UTC hour (they carry null weather)."""
-    reported = broadcast_if_small(
-        station_weather(spark, data_dir).select(hour_index("timestamp_utc").alias("_hour")).distinct()
-    )
+    reported = station_weather(spark, data_dir).select(hour_index("timestamp_utc").alias("_hour")).distinct()
     current = with_date_hour(current_incidents(spark, data_dir, "time_utc").select("incident_id", "time_utc"))
     missing = current.withColumn("_hour", hour_index("time_utc")).join(reported, "_hour", "left_anti")
     return missing.select("incident_id", "time_utc", "date", "hour")

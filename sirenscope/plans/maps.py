@@ -68,19 +68,20 @@ def _window_markers(spark: SparkSession, data_dir: str, day, days: int) -> DataF
     return _markers(_window_means(spark, data_dir, day, days), _lines(spark, data_dir))
 
 
-def response_map_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Markers of daily mean response per Davidson vertex for ``day ± days``, with marker sizes.
+def response_map_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS, out: str | None = None) -> DataFrame:
+    """Write and return the markers of daily mean response per Davidson vertex for ``day ± days``, with marker sizes.
 
     Only incidents and reports inside the window's UTC range are scanned, and
     the window's means are stored once for both the markers and their extent.
     """
     means = materialize(_window_means(spark, data_dir, day, days))
     lines = _lines(spark, data_dir)
-    return ops.with_marker_size(_markers(means, lines), ops.on_lines(means, lines))
+    markers = ops.with_marker_size(_markers(means, lines), ops.on_lines(means, lines))
+    return save_and_read(spark, markers, out or fresh_dir(spark, "response_map_by_date"))
 
 
-def response_map_by_weather(spark: SparkSession, data_dir: str, description: str = "Clear Sky") -> DataFrame:
-    """Markers of mean response per Davidson vertex under one exact weather label, with marker sizes.
+def response_map_by_weather(spark: SparkSession, data_dir: str, description: str = "Clear Sky", out: str | None = None) -> DataFrame:
+    """Write and return the markers of mean response per Davidson vertex under one exact weather label, with marker sizes.
 
     The per-segment means (one row per segment) are materialised once, so the
     colour-scale extent and the markers do not each rescan the incidents.
@@ -90,7 +91,8 @@ def response_map_by_weather(spark: SparkSession, data_dir: str, description: str
     markers = ops.attach_vertices(means, lines).select(
         "XDSegID", "vertex_idx", "lon", "lat", "description", "avg_response_time_sec"
     )
-    return ops.with_marker_size(markers, ops.on_lines(means, lines))
+    markers = ops.with_marker_size(markers, ops.on_lines(means, lines))
+    return save_and_read(spark, markers, out or fresh_dir(spark, "response_map_by_weather"))
 
 
 def map_center_by_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:

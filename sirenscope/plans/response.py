@@ -17,7 +17,7 @@ from sirenscope.operators.weather import (
     with_pair_weights,
 )
 from sirenscope.plans.common import current_incidents, station_weather
-from sirenscope.session import broadcast_if_small, materialize
+from sirenscope.session import materialize
 from sirenscope.sources.tables import load
 
 RESPONSE_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec")
@@ -185,7 +185,7 @@ def response_by_weather_and_road_class(spark: SparkSession, data_dir: str) -> Da
     )
     on_roads = per_hour.join(load(spark, data_dir, "roads").select("XDSegID", "FRC"), "XDSegID")
     weather = station_weather(spark, data_dir).withColumn("description", standard_label("description"))
-    labels = broadcast_if_small(hourly_reports(weather, by_label=True))
+    labels = hourly_reports(weather, by_label=True)
     paired = on_roads.join(labels, "_hour", "left").withColumn("_pairs", F.coalesce("_pairs", F.lit(1)))
     w = F.col("_pairs")
     return paired.groupBy("FRC", "description").agg(
@@ -215,7 +215,7 @@ def segment_weather_sensitivity(spark: SparkSession, data_dir: str, min_measured
         F.sum("response_time_sec").alias("_sum"), F.count("response_time_sec").alias("_measured")
     )
     weather = station_weather(spark, data_dir).withColumn("description", standard_label("description"))
-    labels = broadcast_if_small(hourly_reports(weather.where(F.col("description").isNotNull()), by_label=True))
+    labels = hourly_reports(weather.where(F.col("description").isNotNull()), by_label=True)
     paired = per_hour.join(labels, "_hour").withColumn("_wet", F.col("description").isin(*WET_LABELS))
     w = F.col("_pairs")
 

@@ -8,4 +8,4 @@ nr AS (
   WHERE abs(epoch_us(t.measurement_tstamp) // 1000000 - epoch_us(c.time_utc) // 1000000) <= 300
   QUALIFY row_number() OVER (PARTITION BY c.incident_id
                              ORDER BY abs(delta_sec), t.measurement_tstamp, t.speed, t.congestion NULLS LAST) = 1)
-SELECT least(floor(congestion * 10), 9) / 10 AS band, count(*) AS n_incidents, count(response_time_sec) AS n_measured, avg(response_time_sec) AS avg_response_time_sec FROM nr GROUP BY 1
+SELECT CASE WHEN congestion IS NOT NULL THEN least(floor(congestion * 10), 9) / 10 END AS band, count(*) AS n_incidents, count(response_time_sec) AS n_measured, avg(response_time_sec) AS avg_response_time_sec FROM nr GROUP BY 1

@@ -10,7 +10,8 @@ from sirenscope.operators import traffic as ops
 from sirenscope.operators.filters import valid_readings
 from sirenscope.operators.weather import hourly_reports
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather
-from sirenscope.session import broadcast_if_small, fresh_dir
+from sirenscope.functions.scaling import congestion_band
+from sirenscope.session import fresh_dir
 from sirenscope.sources.tables import load
 
 PAIR_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec", "measurement_tstamp", "speed", "congestion")
@@ -93,8 +94,7 @@ def traffic_at_incident_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def response_by_congestion_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean response of incidents grouped by the tenth of congestion measured nearest to them."""
-    band = F.least(F.floor(F.col("congestion") * 10), F.lit(9)) / 10
-    return traffic_nearest_reading(spark, data_dir).groupBy(band.alias("band")).agg(
+    return traffic_nearest_reading(spark, data_dir).groupBy(congestion_band("congestion").alias("band")).agg(
         F.count(F.lit(1)).alias("n_incidents"),
         F.count("response_time_sec").alias("n_measured"),
         F.avg("response_time_sec").alias("avg_response_time_sec"),
@@ -150,7 +150,7 @@ def congestion_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("congestion").alias("_cong"),
         F.count("congestion").alias("_ncong"),
     )
-    labels = broadcast_if_small(hourly_reports(station_weather(spark, data_dir), by_label=True))
+    labels = hourly_reports(station_weather(spark, data_dir), by_label=True)
     paired = per_hour.join(labels, "_hour", "left").withColumn("_pairs", F.coalesce("_pairs", F.lit(1)))
     w = F.col("_pairs")
     return paired.groupBy("description").agg(

@@ -1,28 +1,28 @@
-"""Session-level helpers: working folders and size-checked broadcasts."""
+"""Session-level helpers: working folders and stored intermediate tables."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a join side may have to be broadcast to every executor
-# (the small per-hour and per-station tables stay far below it).
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) is a fresh temporary folder set.
+    none is a fresh temporary folder set, and only for a local master: executors
+    elsewhere would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="sirenscope-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
@@ -54,17 +54,3 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder under the working folder for one run."""
     return f"{work_dir(spark)}/sirenscope/{job}/{uuid.uuid4().hex}"
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    ``df`` is computed once and stored in the shared checkpoint folder; the
-    count reads the stored rows and the join uses them, so the inputs behind
-    ``df`` are scanned a single time. Beyond the bound the stored rows are
-    returned unhinted and Spark plans a shuffle join (with adaptive skew
-    splitting) instead.
-    """
-    stored = materialize(df)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored

@@ -72,21 +72,24 @@ def deduplicate_versions(incidents: DataFrame, out: str, checkpoint: str, once:
 
 
 def _partials_writer(partials, out: str):
-    """foreachBatch sink writing each batch's partial sums to ``out/batch=<id>/run=<attempt>``."""
+    """foreachBatch sink writing each batch's partial sums to ``out/partials/batch=<id>/run=<attempt>``.
+
+    A run counts once a row in ``out/finished`` names it, which is written last.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partials(batch).write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/run={uuid.uuid4().hex}")
+        run = uuid.uuid4().hex
+        partials(batch).write.mode("errorifexists").parquet(f"{out}/partials/batch={batch_id}/run={run}")
+        finished = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(run).alias("run"))
+        finished.coalesce(1).write.mode("append").parquet(f"{out}/finished")
 
     return write
 
 
 def read_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The partial sums of one complete run per batch (the smallest run id among those with rows).
-
-    A failed attempt leaves no visible files, so only committed runs compete.
-    """
-    parts = spark.read.parquet(out)
-    chosen = parts.groupBy("batch").agg(F.min("run").alias("run"))
+    """The partial sums of one finished run per batch; what a crash left of other runs is not read."""
+    parts = spark.read.parquet(f"{out}/partials")
+    chosen = spark.read.parquet(f"{out}/finished").groupBy("batch").agg(F.min("run").alias("run"))
     return parts.join(chosen, ["batch", "run"], "left_semi")
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sirenscope.functions.scaling import congestion_band
 from sirenscope.functions import (
     date_label,
     day_literal,
@@ -94,3 +95,8 @@ def test_window_and_inspection(spark):
     assert [r.date for r in preview(df, 2, ("date",)).collect()] == days[:2]
     traffic = spark.createDataFrame([(1, 2.0)], "xd_id long, speed double")
     assert segment_keyed(traffic).columns == ["XDSegID", "speed"]
+
+
+def test_congestion_bands_keep_null_apart(spark):
+    rows = spark.createDataFrame([(None,), (0.0,), (0.05,), (0.95,), (1.0,)], "congestion double")
+    assert [r[0] for r in rows.select(congestion_band("congestion")).collect()] == [None, 0.0, 0.0, 0.9, 0.9]

@@ -45,8 +45,8 @@ def test_station_filter_and_columns_reach_the_scans(spark, sf_small):
     assert "PushedFilters: [In(station_id, [KBNA,KJWN])]" in plan(hourly_reports(station_weather(spark, sf_small)))
     text = plan(response.response_by_day(spark, sf_small))
     assert "ReadSchema: struct<time_utc:timestamp,XDSegID:bigint,response_time_sec:double>" in text
-    # The per-hour report counts are stored once and joined from the stored rows.
-    assert "weather.parquet" not in text
+    # Defining the join runs nothing: both inputs are still to be read.
+    assert "weather.parquet" in text
 
 
 def test_daily_map_scans_only_its_time_range(spark, sf_small):

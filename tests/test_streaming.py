@@ -160,3 +160,12 @@ def test_nearest_matching_with_a_watermark(spark, sf_small, scratch, incident_fi
         watermark="400 days",
     )
     compare(jobs.nearest_match_table(spark, out), sf_small, reference_sql("stream_incident_traffic_nearest"))
+
+
+def test_leftovers_of_an_unfinished_run_do_not_count(spark, scratch):
+    """Made-up leftovers of a crash: a run with few rows that sorts first and was never finished."""
+    out = f"{scratch}/partials_table"
+    rows = spark.range(5).selectExpr("id as XDSegID", "1 as n_rows")
+    jobs._partials_writer(lambda batch: batch, out)(rows, 0)
+    rows.limit(1).write.parquet(f"{out}/partials/batch=0/run=0")
+    assert jobs.read_partials(spark, out).count() == 5
