@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sirenscope.llm.bpe import Encode, cached, encode_texts, vocabulary_text
+from sirenscope.llm.bpe import Encode, TrieEncoder, cached, encode_texts, vocabulary_text
 from sirenscope.llm.tables import table
 from sirenscope.llm.words import list_array, slices
 from sirenscope.session import fresh_dir
@@ -57,14 +56,21 @@ def unpack(symbols: bytes, control: bytes, data: bytes, count: int) -> np.ndarra
     return np.frombuffer(symbols, "<u4")[ranks]
 
 
+class LibraryEncoder(TrieEncoder):
+    """Splits words like its parent and has the tokenizers library encode each distinct piece."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        self.model = Tokenizer.from_str(vocabulary).model
+
+    def _encode_pieces(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        return {piece: tuple(token.id for token in self.model.tokenize(piece)) for piece in pieces}
+
+
 @lru_cache(1)
 def library_encoder(vocabulary: str) -> Encode:
-    """Encodes words with the tokenizers library, in this task's thread alone."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return cached(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    """The encoder that all tasks of a Python worker share."""
+    return cached(LibraryEncoder(vocabulary).encode)
 
 
 def write_token_files(
