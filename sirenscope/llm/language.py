@@ -22,6 +22,8 @@ DIMENSIONS = 8
 # Bounds of the training sample: texts of each language, and windows of each text.
 TEXTS_PER_LANGUAGE = 600
 WINDOWS_PER_TEXT = 6
+# The network has an output for each language.
+MOST_LANGUAGES = 1_000
 EPOCHS = 8
 LEAST_STEPS = 1_000
 BATCH = 64
@@ -134,8 +136,13 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     Rows without a language or without letters are not used.
     """
     rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
-    counts = rows.groupBy("lang").agg((F.lit(TEXTS_PER_LANGUAGE * SAMPLE_STEPS) / F.count("*")).alias("share"))
-    sample = rows.join(counts, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_STEPS)) < F.col("share"))
+    counts = rows.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages to learn")
+    if not counts:
+        return None
+    shares = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], TEXTS_PER_LANGUAGE * SAMPLE_STEPS / row["count"])))
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_STEPS)) < shares[F.col("lang")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -146,8 +153,6 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
             yield pa.record_batch([pa.array(chosen, pa.binary()), batch.column("lang").take(pa.array(owners))], ["bytes", "lang"])
 
     taken = sample.dropDuplicates(["text", "lang"]).mapInArrow(cut, "bytes binary, lang string").toPandas()
-    if taken.empty:
-        return None
     taken = taken.sort_values(["lang", "bytes"])
     windows = np.frombuffer(b"".join(taken["bytes"]), np.uint8).reshape(-1, WINDOW)
     languages, labels = np.unique(taken["lang"].to_numpy(str), return_inverse=True)
