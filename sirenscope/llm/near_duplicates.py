@@ -17,19 +17,22 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 # 38 bands of 5 minima: two texts of similarity 0.75 share no band once in 29,000 cases.
 BANDS, BAND_ROWS = 38, 5
-HASHES = 192
 BITS = 2
 LANES = 64 // BITS
-# Candidates estimated below this are dropped: four standard errors under the least similarity.
-LEAST_ESTIMATE = 0.6
+# A first estimate from few minima spares most pairs the second one, from all of them.
+COARSE_HASHES, FINE_HASHES = 192, 448
+# Candidates estimated below these are dropped: four standard errors under the least similarity.
+LEAST_COARSE, LEAST_ESTIMATE = 0.6, 0.665
 SLICE_BYTES = 1 << 20
 # How often band buckets are compared with a single member before all that is left.
 HUB_TURNS = 3
 
 _RANDOM = np.random.default_rng(11)
-FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64)
+FACTORS = _RANDOM.integers(0, 1 << 63, COARSE_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+OFFSETS = _RANDOM.integers(0, 1 << 63, COARSE_HASHES, np.uint64)
 STEPS = _RANDOM.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
+FINE_FACTORS = _RANDOM.integers(0, 1 << 31, FINE_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+FINE_OFFSETS = _RANDOM.integers(0, 1 << 32, FINE_HASHES, np.uint32)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,21 +60,31 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(row, np.arange(len(texts) + 1))
 
 
+def pack(minima: np.ndarray) -> np.ndarray:
+    """The lowest BITS bits of each row's minima, packed into 64-bit words."""
+    low = (minima & minima.dtype.type((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, LANES)
+    return (low << (np.arange(LANES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64)
+
+
 def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: id, size (of the shingle set), same (equal for equal sets), bands and packed signature.
 
-    The signature keeps the lowest BITS bits of each of HASHES minima.
+    The signature keeps BITS bits of each minimum, the coarse and the fine ones apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             values, starts = shingles(batch.column("text"))
             full = np.flatnonzero(np.diff(starts))
-            minima = np.zeros((batch.num_rows, HASHES), np.uint64)
+            minima = np.zeros((batch.num_rows, COARSE_HASHES), np.uint64)
+            fine = np.zeros((batch.num_rows, FINE_HASHES), np.uint32)
             same = np.zeros((batch.num_rows, 2), np.uint64)
             if len(full):
                 for i, (factor, offset) in enumerate(zip(FACTORS, OFFSETS)):
                     minima[full, i] = np.minimum.reduceat(values * factor + offset, starts[full])
+                short = (mix(values) >> np.uint64(32)).astype(np.uint32)
+                for i, (factor, offset) in enumerate(zip(FINE_FACTORS, FINE_OFFSETS)):
+                    fine[full, i] = np.minimum.reduceat(short * factor + offset, starts[full])
                 same[full, 0] = np.add.reduceat(values, starts[full])
                 same[full, 1] = np.bitwise_xor.reduceat(mix(values), starts[full])
             minima >>= np.uint64(32)
@@ -79,35 +92,46 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
             bands = np.full(groups.shape[:2], np.arange(BANDS), np.uint64)
             for i in range(BAND_ROWS):
                 bands = mix(bands + groups[:, :, i] * STEPS[i])
-            low = (minima & np.uint64((1 << BITS) - 1)).reshape(batch.num_rows, -1, LANES)
-            packed = (low << (np.arange(LANES, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64)
+            # The lowest bits of a product depend on few bits of its factors, so higher ones are kept.
+            packed = [pack(minima), pack(fine >> np.uint32(12))]
             lists = lambda a: list_array(np.arange(len(a) + 1) * a.shape[1], a.ravel().view(np.int64))
             yield pa.record_batch(
-                [batch.column("id"), pa.array(np.diff(starts)), lists(same), lists(bands), lists(packed)],
+                [batch.column("id"), pa.array(np.diff(starts)), lists(same), lists(bands), pa.StructArray.from_arrays([lists(p) for p in packed], ["coarse", "fine"])],
                 ["id", "size", "same", "bands", "signature"],
             )
 
     rows = docs.select(docs[key].alias("id"), docs[text].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, size long, same array<long>, bands array<long>, signature array<long>")
+    signature = "struct<coarse:array<long>,fine:array<long>>"
+    return rows.mapInArrow(run, f"id {kind}, size long, same array<long>, bands array<long>, signature {signature}")
 
 
-def estimate(one: Column, other: Column) -> Column:
-    """Similarity estimated from two packed signatures.
+def unequal(one: Column, other: Column) -> Column:
+    """How many minima differ in the bits that two packed signatures keep."""
+    ones = F.lit(0x5555555555555555)
+    counts = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseOR(F.shiftrightunsigned(a.bitwiseXOR(b), 1)).bitwiseAND(ones)))
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
 
-    Unequal minima agree in their low bits once in 2 ** BITS cases, which the
+def most_unequal(similarity: float, hashes: int) -> int:
+    """The most differing minima at which two sets are still estimated this similar.
+
+    Unequal minima agree in their kept bits once in 2 ** BITS cases, which the
     estimate corrects for.
     """
-    ones = F.lit(0x5555555555555555)
-    unequal = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseOR(F.shiftrightunsigned(a.bitwiseXOR(b), 1)).bitwiseAND(ones)))
-    share = 1 - F.aggregate(unequal, F.lit(0), lambda total, n: total + n) / HASHES
-    return (share - 2.0**-BITS) / (1 - 2.0**-BITS)
+    return int(hashes * (1 - similarity) * (1 - 2.0**-BITS))
 
 
 def alike(size: str, other_size: str, one: str, other: str) -> Column:
     """Whether two sets can be similar enough by their sizes and probably are by their signatures."""
     sizes = 100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size)
-    return sizes & (estimate(F.col(one), F.col(other)) >= LEAST_ESTIMATE)
+    coarse = unequal(F.col(f"{one}.coarse"), F.col(f"{other}.coarse"))
+    both = coarse + unequal(F.col(f"{one}.fine"), F.col(f"{other}.fine"))
+    return (
+        sizes
+        & (coarse <= most_unequal(LEAST_COARSE, COARSE_HASHES))
+        & (both <= most_unequal(LEAST_ESTIMATE, COARSE_HASHES + FINE_HASHES))
+    )
 
 
 def confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
