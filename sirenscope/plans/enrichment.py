@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenscope.functions.time import hour_index, with_date_hour
-from sirenscope.operators.weather import join_weather
+from sirenscope.operators.filters import filter_stations
+from sirenscope.operators.weather import hourly_reports, join_weather, weighted_count, weighted_mean
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather
 from sirenscope.session import fresh_dir
 from sirenscope.sources.tables import load
 
+# Stations near the city; the first two serve the weather pairing.
+LOCAL_STATIONS = ("KBNA", "KJWN", "723271-99999")
+
 WEATHER_JOIN_COLS = (
     "incident_id", "time_utc", "XDSegID", "response_time_sec", "date", "hour", "station_id", "timestamp_utc", "description",
 )
@@ -48,10 +55,52 @@ def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("incident_id", "time_utc", "date", "hour")
 
 
+def weather_previous_hour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean response per exact label, with the previous hour's reports where an incident's own hour has none."""
+    counts = hourly_reports(station_weather(spark, data_dir), by_label=True).withColumn("_filled", F.lit(0))
+    later = counts.withColumns({"_hour": F.col("_hour") + 1, "_filled": F.lit(1)})
+    reports = counts.unionByName(later.join(counts.select("_hour").distinct(), "_hour", "left_anti"))
+    incidents = load(spark, data_dir, "incidents").select("incident_id", "response_time_sec", hour_index("time_utc").alias("_hour"))
+    paired = incidents.join(reports, "_hour", "left").withColumn("_pairs", F.coalesce("_pairs", F.lit(1)))
+    return paired.groupBy("description").agg(
+        weighted_count().alias("n_pairs"),
+        F.sum(F.col("_pairs") * F.coalesce("_filled", F.lit(0))).alias("n_filled"),
+        F.count_distinct("incident_id").alias("n_incidents"),
+        weighted_mean("response_time_sec").alias("avg_response_time_sec"),
+    )
+
+
+def weather_station_choices(spark: SparkSession, data_dir: str, stations: tuple[str, ...] = LOCAL_STATIONS) -> DataFrame:
+    """For every choice among ``stations``: incidents it gives weather to, and those with disagreeing labels.
+
+    Labels are compared without case and surrounding white space. Reports and
+    incidents are both reduced to hours before they meet.
+    """
+    names = sorted(set(stations))
+    choices = [list(c) for n in range(1, len(names) + 1) for c in combinations(names, n)]
+    choices = spark.createDataFrame([("+".join(c), c) for c in choices], "choice string, station_ids array<string>")
+    label = F.lower(F.regexp_replace("description", r"^\s+|\s+$", ""))
+    reports = filter_stations(load(spark, data_dir, "weather"), tuple(names))
+    reports = reports.select("station_id", hour_index("timestamp_utc").alias("_hour"), label.alias("_label")).distinct()
+    members = choices.select("choice", F.explode("station_ids").alias("station_id"))
+    hours = reports.join(members, "station_id").groupBy("choice", "_hour").agg(F.count_distinct("_label").alias("_labels"))
+    incidents = current_incidents(spark, data_dir, "time_utc").groupBy(hour_index("time_utc").alias("_hour")).count()
+    covered = hours.join(incidents, "_hour").groupBy("choice").agg(
+        F.sum("count").alias("_covered"), F.sum(F.when(F.col("_labels") > 1, F.col("count"))).alias("_conflicting")
+    )
+    return choices.join(covered, "choice", "left").select(
+        "choice",
+        F.coalesce("_covered", F.lit(0)).cast("bigint").alias("n_covered"),
+        F.coalesce("_conflicting", F.lit(0)).cast("bigint").alias("n_conflicting"),
+    )
+
+
 __all__ = [
     "incident_time_buckets",
     "incident_weather",
     "incident_weather_join",
     "incidents_without_weather",
     "selected_station_weather",
+    "weather_previous_hour_fill",
+    "weather_station_choices",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.geometry import explode_vertices
-from sirenscope.functions.time import date_label, midnight_epoch
+from sirenscope.functions.time import date_label, midnight_epoch, utc_date
 from sirenscope.operators import maps as ops
 from sirenscope.operators.inspect import date_extent
 from sirenscope.operators import response as resp
@@ -118,13 +118,19 @@ def response_extent_window(spark: SparkSession, data_dir: str, day: str = DEFAUL
     )
 
 
+def _drawable_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (XDSegID, date) pairs of the daily map. Weather only weights its means, so it is not read."""
+    incidents = load(spark, data_dir, "incidents").select("XDSegID", utc_date("time_utc").alias("date"))
+    return ops.on_lines(incidents.distinct(), _lines(spark, data_dir))
+
+
 def _drawable_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.on_lines(_daily_means(spark, data_dir), _lines(spark, data_dir))
 
 
 def map_date_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last date of the daily map as dates, UTC midnight epochs and labels."""
-    extent = date_extent(_drawable_daily_means(spark, data_dir))
+    extent = date_extent(_drawable_days(spark, data_dir))
     return extent.select(
         "min_date",
         "max_date",
@@ -137,7 +143,7 @@ def map_date_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct dates of the daily map table with the number of segments having a mean."""
-    return _drawable_daily_means(spark, data_dir).groupBy("date").agg(F.count(F.lit(1)).alias("n_segments"))
+    return _drawable_days(spark, data_dir).groupBy("date").agg(F.count(F.lit(1)).alias("n_segments"))
 
 
 def window_extent_every_day(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -189,7 +195,43 @@ def condition_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices.select("XDSegID", "vertex_idx", "lon", "lat", "description", "avg_response_time_sec")
 
 
+def _store_condition_vertices(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The per-label vertex table, stored by ``label_key``, a hash of the label.
+
+    The label itself stays a data column: as a folder name, an empty one would come back as null.
+    """
+    keyed = condition_vertices(spark, data_dir).withColumn("label_key", F.xxhash64("description"))
+    return save_and_read(spark, keyed, path, partition_by=("label_key",))
+
+
 def weather_response_vertices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the per-label vertex table partitioned by label, so one condition reads only its folder."""
+    """Store the per-label vertex table so that one condition reads only its own folder."""
     path = out or fresh_dir(spark, "weather_response_vertices")
-    return save_and_read(spark, condition_vertices(spark, data_dir), path, partition_by=("description",))
+    return _store_condition_vertices(spark, data_dir, path).drop("label_key")
+
+
+def date_markers(stored: DataFrame, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Markers of the dates ``day ± days`` from the stored daily vertex table, reading only those dates."""
+    chosen = around_date(stored, day, days)
+    return ops.with_marker_size(chosen, chosen)
+
+
+def condition_markers(stored: DataFrame, description: str = "Clear Sky") -> DataFrame:
+    """Markers of one exact label from the stored per-label vertex table, reading only its folder."""
+    chosen = filter_condition(stored, description).filter(F.col("label_key") == F.xxhash64(F.lit(description)))
+    return ops.with_marker_size(chosen, chosen)
+
+
+def serve_response_maps(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, days: int = DEFAULT_DAYS, description: str = "Clear Sky"
+) -> DataFrame:
+    """Store both vertex tables once, then answer a date request and a weather request from them alone.
+
+    ``map`` tells the two apart; marker sizes are scaled within each.
+    """
+    by_date = daily_response_vertices(spark, data_dir)
+    by_label = _store_condition_vertices(spark, data_dir, fresh_dir(spark, "weather_response_vertices"))
+    columns = ("map", "XDSegID", "vertex_idx", "lon", "lat", "date", "description", "avg_response_time_sec", "marker_size")
+    dated = date_markers(by_date, day, days).withColumns({"map": F.lit("date"), "description": F.lit(None).cast("string")})
+    labelled = condition_markers(by_label, description).withColumns({"map": F.lit("weather"), "date": F.lit(None).cast("date")})
+    return dated.select(*columns).unionByName(labelled.select(*columns))

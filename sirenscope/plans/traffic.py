@@ -11,7 +11,7 @@ from sirenscope.operators.filters import valid_readings
 from sirenscope.operators.weather import hourly_reports
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather
 from sirenscope.functions.scaling import congestion_band
-from sirenscope.session import fresh_dir
+from sirenscope.session import fresh_dir, materialize
 from sirenscope.sources.tables import load
 
 PAIR_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec", "measurement_tstamp", "speed", "congestion")
@@ -189,3 +189,58 @@ def congestion_response_correlation(spark: SparkSession, data_dir: str) -> DataF
         F.avg("congestion").alias("avg_congestion"),
         F.avg("response_time_sec").alias("avg_response_time_sec"),
     )
+
+
+def incident_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed ratio and congestion around incidents in five-minute steps, from an hour before to an hour after.
+
+    A reading counts for every current incident of its segment that it is near to.
+    """
+    readings = valid_readings(load(spark, data_dir, "traffic"))
+    readings = readings.select("xd_id", "measurement_tstamp", "speed", "reference_speed", "congestion")
+    incidents = _current(spark, data_dir).select("incident_id", "XDSegID", "time_utc")
+    pairs = ops.band_join(incidents, readings, SECONDS_PER_HOUR, SECONDS_PER_HOUR - 1)
+    ratio = F.when(F.col("reference_speed") > 0, F.col("speed") / F.col("reference_speed"))
+    return pairs.groupBy((F.floor(F.col("delta_sec") / 300) * 5).cast("int").alias("minutes")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_distinct("incident_id").alias("n_incidents"),
+        F.avg(ratio).alias("avg_speed_ratio"),
+        F.avg("congestion").alias("avg_congestion"),
+    )
+
+
+def response_vs_speed_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean response per segment, split by whether the nearest reading is below the reference speed."""
+    readings = valid_readings(load(spark, data_dir, "traffic")).select("xd_id", *ops.READING_COLS, "reference_speed")
+    nearest = ops.nearest_reading(_current(spark, data_dir), readings, more=("reference_speed",))
+    return nearest.groupBy("XDSegID", (F.col("speed") < F.col("reference_speed")).alias("below_reference")).agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count("response_time_sec").alias("n_measured"),
+        F.avg("response_time_sec").alias("avg_response_time_sec"),
+    )
+
+
+def incident_analysis_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store, by day, each current incident with its road, its hour's weather and its nearest reading.
+
+    Reports are summed up per hour and readings picked per incident first, so no join multiplies an incident.
+    """
+    current = materialize(_current(spark, data_dir))
+    nearest = ops.nearest_reading(current, _readings(spark, data_dir)).select("incident_id", "delta_sec", *ops.READING_COLS)
+    reports = station_weather(spark, data_dir).groupBy(hour_index("timestamp_utc").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_reports"), F.array_sort(F.collect_set("description")).alias("_labels")
+    )
+    roads = load(spark, data_dir, "roads").select("XDSegID", "County", "FRC")
+    joined = (
+        current.withColumn("_hour", hour_index("time_utc"))
+        .join(reports, "_hour", "left")
+        .join(roads, "XDSegID", "left")
+        .join(nearest, "incident_id", "left")
+    )
+    table = joined.select(
+        "incident_id", "time_utc", utc_date("time_utc").alias("date"), "XDSegID", "response_time_sec", "County", "FRC",
+        F.coalesce("_reports", F.lit(0)).cast("bigint").alias("n_reports"),
+        F.coalesce("_labels", F.array().cast("array<string>")).alias("descriptions"),
+        "measurement_tstamp", "delta_sec", "speed", "congestion",
+    )
+    return save_and_read(spark, table, out or fresh_dir(spark, "incident_analysis_table"), partition_by=("date",))
