@@ -134,11 +134,15 @@ def alike(size: str, other_size: str, one: str, other: str) -> Column:
     )
 
 
-def confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose full shingle sets are similar enough."""
+def likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ids that are similar enough by their signatures."""
     known = sketches.select("id", "size", "signature")
     both = pairs.join(known.toDF("a", "size", "one"), "a").join(known.toDF("b", "other_size", "other"), "b")
-    likely = both.filter(alike("size", "other_size", "one", "other")).select("a", "b")
+    return both.filter(alike("size", "other_size", "one", "other")).select("a", "b")
+
+
+def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ids whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "b_text", SLICE_BYTES):
@@ -150,7 +154,7 @@ def confirm(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
             linked = 100 * common >= PERCENT * (np.diff(ones) + np.diff(others) - common)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    both = likely.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+    both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
     return both.select("a", "b", "a_text", "b_text").mapInArrow(run, pairs.select("a", "b").schema)
 
 
@@ -207,19 +211,23 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         order = F.xxhash64("id", F.lit(turn)) if turn else -F.col("shares")
         hub = F.min(F.struct(order.alias("order"), "id", "component")).alias("hub")
         pairs = placed.join(placed.groupBy("band").agg(hub), "band").filter("component != hub.component")
-        found = materialize(confirm(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), first, texts))
+        pairs = pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+        found = materialize(confirm(likely(pairs, first), texts))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         groups = materialize(components(links))
 
-    placed = _differing(shared, groups).join(first.select("id", "size", "signature"), "id")
+    placed = _differing(shared, groups).join(first.select("id", "size", "signature", "bands"), "id").filter("array_contains(bands, band)")
+    placed = placed.withColumn("earlier", F.expr("slice(bands, 1, int(array_position(bands, band)) - 1)")).drop("bands")
     placed = placed.join(placed.groupBy("band").agg(F.mode("component").alias("main")), "band")
-    strangers = placed.filter("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("a_size"), F.col("signature").alias("one"))
+    strangers = placed.filter("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("other"), F.col("size").alias("a_size"), F.col("signature").alias("one"), F.col("earlier").alias("a_earlier"))
     # Two strangers meet twice; one order of them is enough.
     apart = (F.col("component") != F.col("other")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))
-    rest = strangers.join(placed, (strangers["band"] == placed["band"]) & apart & alike("a_size", "size", "one", "signature")).select("a", F.col("id").alias("b")).distinct()
-    found = materialize(confirm(rest, first, texts))
+    # Similar texts share several bands; they are compared in the first of them.
+    new = ~F.arrays_overlap("a_earlier", "earlier")
+    rest = strangers.join(placed, (strangers["band"] == placed["band"]) & apart & new & alike("a_size", "size", "one", "signature")).select("a", F.col("id").alias("b")).distinct()
+    found = materialize(confirm(rest, texts))
     if not found.isEmpty():
         groups = components(found if links is None else links.union(found))
 
