@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sirenscope.functions.time import hour_index, with_date_hour
 from sirenscope.operators.filters import filter_stations
+from sirenscope.operators.nearest import great_circle_km
 from sirenscope.operators.weather import hourly_reports, join_weather, weighted_count, weighted_mean
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather
 from sirenscope.session import fresh_dir
-from sirenscope.sources.tables import load
+from sirenscope.sources.tables import STATIONS, load, read_table, table_path
 
 # Stations near the city; the first two serve the weather pairing.
 LOCAL_STATIONS = ("KBNA", "KJWN", "723271-99999")
@@ -70,6 +71,34 @@ def weather_previous_hour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incident_nearest_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incidents row with all reports of the nearest station that reported in its UTC hour.
+
+    Of equally near stations the one with the smaller id serves. Incidents
+    without coordinates or reports stay once with null weather. Each hour carries
+    the list of its stations, so incidents meet the reports of one station only.
+    """
+    stations = read_table(spark, table_path(data_dir, "stations"), schema=STATIONS)
+    stations = stations.filter("latitude is not null and longitude is not null").select("station_id", "latitude", "longitude")
+    reports = load(spark, data_dir, "weather").select("station_id", "timestamp_utc", "description", hour_index("timestamp_utc").alias("_hour"))
+    reports = reports.join(stations, "station_id", "left_semi")
+    reporting = reports.select("_hour", "station_id").distinct().join(stations, "station_id")
+    reporting = reporting.groupBy("_hour").agg(F.collect_set(F.struct("station_id", "latitude", "longitude")).alias("_stations"))
+    incidents = load(spark, data_dir, "incidents").select(
+        "incident_id", "time_utc", "XDSegID", "response_time_sec", "latitude", "longitude", hour_index("time_utc").alias("_hour")
+    )
+    lat, lon = F.col("latitude"), F.col("longitude")
+    distances = F.transform(
+        "_stations", lambda s: F.struct(great_circle_km(lat, lon, s["latitude"], s["longitude"]).alias("km"), s["station_id"].alias("id"))
+    )
+    nearest = F.when(lat.isNotNull() & lon.isNotNull(), F.array_min(distances))
+    placed = incidents.join(reporting, "_hour", "left").withColumn("_nearest", nearest)
+    placed = placed.withColumns({"station_id": F.col("_nearest.id"), "distance_km": F.col("_nearest.km")})
+    return placed.join(reports, ["_hour", "station_id"], "left").select(
+        "incident_id", "time_utc", "XDSegID", "response_time_sec", "station_id", "distance_km", "timestamp_utc", "description"
+    )
+
+
 def weather_station_choices(spark: SparkSession, data_dir: str, stations: tuple[str, ...] = LOCAL_STATIONS) -> DataFrame:
     """For every choice among ``stations``: incidents it gives weather to, and those with disagreeing labels.
 
@@ -96,6 +125,7 @@ def weather_station_choices(spark: SparkSession, data_dir: str, stations: tuple[
 
 
 __all__ = [
+    "incident_nearest_station_weather",
     "incident_time_buckets",
     "incident_weather",
     "incident_weather_join",

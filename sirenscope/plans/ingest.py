@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.time import utc_date, with_date_hour
-from sirenscope.operators.ingest import incident_rejection, reading_rejection, split_rows, standard_label
+from sirenscope.operators.ingest import incident_rejection, reading_rejection, road_rejection, split_rows, standard_label
 from sirenscope.plans.common import save, save_and_read
 from sirenscope.session import fresh_dir
+from sirenscope.sources.geojson import read_geojson
 from sirenscope.sources.tables import load
 
 
@@ -49,3 +50,15 @@ def weather_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -
         accepted.withColumn("description", F.col("_label")).drop("_label").distinct(), "timestamp_utc"
     )
     return _store(spark, accepted, rejected.drop("_label"), out or fresh_dir(spark, "weather_ingest"))
+
+
+def road_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Keep the roads of a folder of GeoJSON files, of either layout, whose line has a vertex.
+
+    Rejected roads carry null_geometry or no_vertex. Roads are few next to
+    incidents, so the accepted table is not partitioned.
+    """
+    out = out or fresh_dir(spark, "road_ingest")
+    accepted, rejected = split_rows(read_geojson(spark, folder, layout="any"), road_rejection())
+    save(rejected, f"{out}/quarantine")
+    return save_and_read(spark, accepted, f"{out}/accepted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenscope.functions.time import hour_index, utc_date, utc_hour
 from sirenscope.operators import response as ops
+from sirenscope.operators.effects import label_effects
 from sirenscope.operators.ingest import standard_label
 from sirenscope.operators.weather import (
     WEATHER_LABELS,
@@ -246,3 +247,23 @@ def response_by_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("response_time_sec").alias("avg_response_time_sec"),
         ops.nearest_rank_quantile("response_time_sec", 0.5).alias("median_sec"),
     )
+
+
+def weather_delay_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that each weather label adds to a clear sky's response, without differences between segments and hours.
+
+    Current incidents with a response of 0 to 7200 s are paired with the reports
+    of their hour; the effects of segment, hour of day and label fit all pairs best.
+    """
+    reports = hourly_reports(station_weather(spark, data_dir).filter(F.col("description").isin(*WEATHER_LABELS)), by_label=True)
+    incidents = current_incidents(spark, data_dir, "time_utc", "XDSegID", "response_time_sec")
+    incidents = incidents.filter("XDSegID is not null and response_time_sec between 0 and 7200")
+    pairs = incidents.withColumn("_hour", hour_index("time_utc")).join(reports, "_hour")
+    cells = materialize(
+        pairs.groupBy(F.col("XDSegID").alias("group"), utc_hour("time_utc").alias("hour"), F.col("description").alias("label")).agg(
+            F.sum("_pairs").alias("n"), F.sum(F.col("_pairs") * F.col("response_time_sec")).alias("total")
+        )
+    )
+    effects = spark.createDataFrame(list(label_effects(cells, WEATHER_LABELS, "Clear Sky").items()), "label string, extra_sec double")
+    counts = cells.groupBy("label").agg(F.sum("n").alias("n_pairs"))
+    return counts.join(effects, "label").select(F.col("label").alias("description"), "n_pairs", "extra_sec")

@@ -35,7 +35,8 @@ def read_geojson(
 
     ``layout`` is ``"collection"`` for FeatureCollection documents (each file is
     one record, so parallelism comes from many files) or ``"lines"`` for one
-    Feature per line (split across tasks). ``geometry`` becomes the vertex
+    Feature per line (split across tasks); ``"any"`` takes files of both kinds,
+    told apart by the type of their first JSON value. ``geometry`` becomes the vertex
     list ``array<struct<lon, lat>>`` for a LineString, an empty list for empty
     coordinates, and null for a null or any other geometry. A third ordinate
     is ignored. ``partitions`` spreads the exploded features over that many tasks.
@@ -43,11 +44,16 @@ def read_geojson(
     if properties is None:
         properties = T.StructType([f for f in ROADS.fields if f.name != "geometry"])
     feature = feature_schema(properties)
+    collection = T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))])
+    documents = spark.read.schema(collection).option("multiLine", True)
     if layout == "collection":
-        collection = T.StructType(
-            [T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))]
-        )
-        features = spark.read.schema(collection).option("multiLine", True).json(path).select(F.inline("features"))
+        features = documents.json(path).select(F.inline("features"))
+    elif layout == "any":
+        whole = documents.json(path).filter("type = 'FeatureCollection'")
+        name = F.col("_metadata.file_path").alias("_file")
+        lines = spark.read.schema(feature).json(path).filter("type = 'Feature'").select("*", name)
+        lines = lines.join(whole.select(name), "_file", "left_anti").drop("_file")
+        features = whole.select(F.inline("features")).unionByName(lines)
     elif layout == "lines":
         features = spark.read.schema(feature).json(path)
     else:

@@ -47,6 +47,16 @@ TRAFFIC = T.StructType(
     ]
 )
 
+STATIONS = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("station_name", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("elevation_m", T.DoubleType()),
+    ]
+)
+
 VERTEX = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
 
 ROADS = T.StructType(

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("incidents", "weather", "traffic", "roads")
+TABLES = ("incidents", "weather", "traffic", "roads", "stations")
 
 # DuckDB type names for the Spark simple type names used by the queries.
 DUCK_TYPES = {
