@@ -31,8 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("list", help="list the query names")
     run = sub.add_parser("run", help="run one query and write its result as Parquet")
     run.add_argument("query")
-    run.add_argument("tables", help="folder holding incidents.parquet, weather.parquet, traffic.parquet, roads.parquet")
-    run.add_argument("out", help="new folder for the result")
+    run.add_argument("tables", help="folder holding incidents.parquet, weather.parquet, traffic.parquet, roads.parquet, stations.parquet")
+    run.add_argument("out", help="new folder for the result; ingest jobs store accepted and quarantine tables in it")
     run.add_argument("--param", action="append", default=[], help="query parameter as name=value")
     args = parser.parse_args(argv)
     queries = catalog()
@@ -44,7 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     kwargs = {k: _coerce(fn, k, v) for k, v in params.items()}
     spark = SparkSession.builder.appName(f"sirenscope-{args.query}").config("spark.ui.enabled", "false").getOrCreate()
-    fn(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
+    if "out" in inspect.signature(fn).parameters:
+        fn(spark, args.tables, out=args.out, **kwargs)
+    else:
+        fn(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":
