@@ -136,7 +136,8 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     Rows without a language or without letters are not used.
     """
     rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
-    counts = rows.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    # Copies of a text are drawn together, so they count once.
+    counts = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().take(MOST_LANGUAGES + 1)
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages to learn")
     if not counts:
@@ -153,6 +154,8 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
             yield pa.record_batch([pa.array(chosen, pa.binary()), batch.column("lang").take(pa.array(owners))], ["bytes", "lang"])
 
     taken = sample.dropDuplicates(["text", "lang"]).mapInArrow(cut, "bytes binary, lang string").toPandas()
+    if taken.empty:
+        return None
     taken = taken.sort_values(["lang", "bytes"])
     windows = np.frombuffer(b"".join(taken["bytes"]), np.uint8).reshape(-1, WINDOW)
     languages, labels = np.unique(taken["lang"].to_numpy(str), return_inverse=True)

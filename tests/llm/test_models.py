@@ -61,6 +61,14 @@ def test_languages_of_held_out_documents(spark):
     assert held_out.filter("lang_pred = lang").count() >= 0.98 * held_out.count()
 
 
+def test_languages_with_many_copies_are_learnt(spark):
+    few = spark.createDataFrame([("der Hund und die Katze", "de"), ("el perro y el gato", "es")], "text string, lang string")
+    copies = spark.range(200_000).selectExpr("'the dog and the cat' as text", "'en' as lang")
+    alone, mixed = train_language_model(copies), train_language_model(few.union(copies))
+    assert alone.languages == ["en"] and mixed.languages == ["de", "en", "es"]
+    assert identify_languages(copies.limit(1), mixed).first().lang_pred == "en"
+
+
 def test_quality_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
