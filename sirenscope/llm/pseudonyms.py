@@ -28,10 +28,10 @@ LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 VALUES = re.compile(
     r"""
     (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
-  | (?P<secret>(?:(?<=token)|(?<=secret)|(?<=password)|(?<=key))["']?[ \t]?[=:][ \t]?["']?[A-Za-z0-9_/+-]{16,})
+  | (?P<secret>(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=key))["']?[ \t]?[=:][ \t]?["']?[A-Za-z0-9_/+-]{16,})
   | (?<![0-9.])(?P<address>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])
   | (?P<phone>\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])
-      | (?<![0-9])\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}(?![0-9]))
+      | (?<![0-9])(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]))
   | (?<![0-9-])(?P<insurance>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])
   | (?<![0-9])(?P<card>[0-9]{13,19}
       | [0-9]{4}(?P<gap>[ -])[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4}
@@ -40,7 +40,8 @@ VALUES = re.compile(
     """,
     re.VERBOSE,
 )
-DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%m/%d/%Y", ".": "%d.%m.%Y"}
+# The first format in which a date is valid is taken.
+DATE_FORMATS = {"-": ["%Y-%m-%d"], "/": ["%m/%d/%Y", "%d/%m/%Y"], ".": ["%d.%m.%Y"]}
 
 
 class Pseudonyms:
@@ -140,12 +141,25 @@ class Pseudonyms:
         return body + str(-checksum(body + "0") % 10)
 
     def date(self, value: str) -> str | None:
-        form = DATE_FORMATS[next(c for c in value if c not in DIGITS)]
+        """The pseudonym is read in the same format, so dates of different formats never share one."""
+        form, day = read_date(value)
+        if form is None or not 0 <= day < DAYS:
+            return None
+        while True:
+            day = self.permute(day, DAYS, "date")
+            found = dt.date.fromordinal(FIRST_DAY + day).strftime(form)
+            if read_date(found)[0] == form:
+                return found
+
+
+def read_date(value: str) -> tuple[str | None, int]:
+    """The format of a date and its day, counted from FIRST_DAY; no format if it is not valid."""
+    for form in DATE_FORMATS[next(c for c in value if c not in DIGITS)]:
         try:
-            day = dt.datetime.strptime(value, form).date().toordinal() - FIRST_DAY
+            return form, dt.datetime.strptime(value, form).date().toordinal() - FIRST_DAY
         except ValueError:
-            return None
-        return dt.date.fromordinal(FIRST_DAY + self.permute(day, DAYS, "date")).strftime(form) if 0 <= day < DAYS else None
+            continue
+    return None, 0
 
 
 def checksum(value: str) -> int:
