@@ -1,7 +1,7 @@
 """Katz backoff language model: trained on part of a corpus, scoring all of it.
 
 Texts are held in blocks of bounded size. What a block has to know of the whole
-corpus, the totals of its own words and word pairs, is summed up by key: every
+corpus, the totals of its own words and n-grams, is summed up by key: every
 block sends its distinct keys and counts to buckets of the key range and gets
 the corpus totals back. Frequent keys thus travel once for each block, however
 often they occur, and no task ever holds the model.
@@ -21,6 +21,8 @@ from sirenscope.llm.tables import fold, table
 from sirenscope.llm.words import LOWER, encode_words, hash_words, list_array, mix, row_of, slices, split_words
 from sirenscope.session import fresh_dir
 
+# Words of the longest n-grams.
+ORDER = 3
 BLOCK_BYTES = 8 << 20
 BUCKET_TOKENS = 2_000_000
 # Counts up to this are discounted by Good and Turing's estimate, higher ones by as much as this one.
@@ -80,23 +82,37 @@ def make_blocks(docs: DataFrame, path: str) -> None:
 
 
 class Block:
-    """A stored block: its words, and each token with the one before it."""
+    """A stored block: its distinct n-grams of each order up to ``order``, and which of them ends at each token.
 
-    def __init__(self, row: dict[str, pa.Scalar]):
-        self.hashes = np.cumsum(expand(row["hashes"].as_py(), np.uint64), dtype=np.uint64)
-        self.tokens = expand(row["tokens"].as_py(), np.uint32).astype(np.int64)
+    The n-grams of a text's first words start with the end before the text and
+    reach no further back, so these words have none of the higher orders.
+    """
+
+    def __init__(self, row: dict[str, pa.Scalar], order: int):
+        hashes = np.cumsum(expand(row["hashes"].as_py(), np.uint64), dtype=np.uint64)
+        tokens = expand(row["tokens"].as_py(), np.uint32).astype(np.int64)
         self.sizes = np.asarray(row["sizes"].values)
-        self.row = row_of(np.concatenate([[0], np.cumsum(self.sizes)]))
+        starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.row = row_of(starts)
         self.train = row["train"].values.to_numpy(zero_copy_only=False).astype(bool)[self.row]
-        self.before = np.roll(self.tokens, 1)  # the last token, an end, comes before the first
-        pairs = mix(self.hashes[self.before] * PAIR + self.hashes[self.tokens])
-        self.pairs, first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
-        self.pair_before, self.pair_token = self.before[first], self.tokens[first]
-
-    def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The block's words (order 1) or pairs (order 2), and how often each occurs in training texts."""
-        keys, of = (self.hashes, self.tokens) if order == 1 else (self.pairs, self.pair)
-        return keys, np.bincount(of[self.train], minlength=len(keys))
+        place = np.arange(len(tokens)) - starts[self.row]
+        self.keys, self.of, self.at = {1: hashes}, {1: tokens}, {1: np.arange(len(tokens))}
+        # Each n-gram without its last and without its first word.
+        self.context, self.suffix = {}, {}
+        for n in range(2, order + 1):
+            at = np.flatnonzero(place >= n - 2)
+            shorter = self.of[n - 1]
+            # The last token, an end, comes before the first.
+            grams = mix(self.keys[n - 1][shorter[at - 1]] * PAIR + hashes[tokens[at]])
+            self.keys[n], first, of = np.unique(grams, return_index=True, return_inverse=True)
+            self.context[n], self.suffix[n] = shorter[at[first] - 1], shorter[at[first]]
+            self.at[n], self.of[n] = at, np.zeros(len(tokens), np.int64)
+            self.of[n][at] = of
+
+    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block's n-grams, and how often each occurs in training texts."""
+        at = self.at[n]
+        return self.keys[n], np.bincount(self.of[n][at[self.train[at]]], minlength=len(self.keys[n]))
 
 
 def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[dict[str, pa.Scalar]]:
@@ -104,10 +120,11 @@ def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[dict[str, pa.Scalar]]:
         yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
-def count_grams(blocks: DataFrame, buckets: int, path: str) -> None:
-    """Store corpus totals of words and pairs, as each block needs them, partitioned by order.
+def count_grams(blocks: DataFrame, buckets: int, path: str, longest: int) -> None:
+    """Store corpus totals of all n-grams up to ``longest`` words, as each block needs them, partitioned by order.
 
-    A total is doubled, plus one in the single block that stands for the key.
+    A total is multiplied by four, plus two if no other block has the key, plus
+    one in the single block that stands for the key.
     Rows without a block have a bucket's statistics: tokens, distinct keys,
     and how many keys occur once, twice and so on.
     """
@@ -115,8 +132,8 @@ def count_grams(blocks: DataFrame, buckets: int, path: str) -> None:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in rows_of(batch):
-                block = Block(row)
-                for order in (1, 2):
+                block = Block(row, longest)
+                for order in range(1, longest + 1):
                     keys, counts = block.counts(order)
                     for bucket, part in cut(keys, buckets):
                         cells = [squeeze(np.diff(keys[part], prepend=np.uint64(0))), squeeze(counts[part].astype(np.uint32))]
@@ -133,7 +150,8 @@ def count_grams(blocks: DataFrame, buckets: int, path: str) -> None:
         stands = np.flatnonzero(counts)
         own = np.zeros(len(where), np.uint64)
         own[stands[np.unique(where[stands], return_index=True)[1]]] = 1
-        replies = np.split(2 * totals[where] + own, np.cumsum([len(k) for k in keys])[:-1])
+        single = (np.bincount(where) == 1).astype(np.uint64)
+        replies = np.split(4 * totals[where] + 2 * single[where] + own, np.cumsum([len(k) for k in keys])[:-1])
         few = np.bincount(np.minimum(totals, TURING + 2).astype(np.int64), minlength=TURING + 3)[1 : TURING + 2]
         statistics = np.array([totals.sum(), np.count_nonzero(totals), *few], np.int64)
         n = len(replies)
@@ -174,78 +192,104 @@ class Discount:
         return float(self.numbers[:TURING] @ less + (self.distinct - self.numbers[:TURING].sum()) * less[-1])
 
 
-def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def backoff_weight(lost: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Logarithm of what discounting left over, for each share of the words never seen there."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.log10(lost) - np.log10(1 - lower)
+
+
+def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Base-10 log probability of each row's whole text under the model learnt from the rows with ``train``.
 
-    A pair seen in training has its discounted share of the times its first
-    word was seen. What discounting leaves over goes to the words never seen
-    after it, in proportion to their own probability, so that all words'
-    probabilities add up to one; words never seen in training share what
-    discounting takes from single words, as one unknown word.
+    Each word is judged by up to ``order - 1`` words before it. An n-gram seen in
+    training has its discounted share of the times its first words were seen.
+    What discounting leaves over goes to the words never seen after them, in
+    proportion to their probability after one word less, and so on down to
+    single words, so that all words' probabilities add up to one. Words never
+    seen in training share what discounting takes from single words, as one
+    unknown word.
 
     Returns ``key``, n_tokens and n_known (with the end), train_tokens,
     base_score (single words, half an occurrence added to each) and score.
     Null and empty texts have only an end. Without training texts every word
     is unknown. All tables are stored in the new folder ``path``.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     make_blocks(rows, f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
     tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     buckets = tokens // BUCKET_TOKENS + 1
-    count_grams(blocks, buckets, f"{path}/counts")
+    count_grams(blocks, buckets, f"{path}/counts", order)
     counts = spark.read.schema("block long, bucket long, totals binary, statistics array<long>, order int").parquet(f"{path}/counts")
     sums = [F.coalesce(F.sum(F.col("statistics")[i]), F.lit(0)) for i in range(TURING + 3)]
     statistics = {r[0]: list(r[1:]) for r in counts.filter("block is null").groupBy("order").agg(*sums).collect()}
-    words, pairs = (Discount(statistics.get(order, [0] * (TURING + 3))) for order in (1, 2))
+    discounts = {n: Discount(statistics.get(n, [0] * (TURING + 3))) for n in range(1, order + 1)}
+    words = discounts[1]
     unknown = words.taken() / words.tokens if words.tokens else 1.0
 
     def evaluate(stored: pa.Table, replies: pa.Table) -> pa.Table:
         row = next(rows_of(stored))
-        block = Block(row)
-        totals = {1: [], 2: []}
+        block = Block(row, order)
+        totals = {n: [] for n in discounts}
         for reply in sorted(rows_of(replies), key=lambda r: r["bucket"].as_py()):
             totals[reply["order"].as_py()].append(expand(reply["totals"].as_py(), np.uint64))
-        count = (np.concatenate(totals[1]) >> np.uint64(1)).astype(np.int64)
-        pair, own = np.divmod(np.concatenate(totals[2]).astype(np.int64), 2)
-
-        alone = np.where(count > 0, words(count) / max(1, words.tokens), unknown)
-        seen = pair > 0
-        before = count[block.pair_before]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            known = np.log10(pairs(pair)) - np.log10(before)
-        backed_off = ~seen & (before > 0)
-        logs = np.where(seen, known, np.log10(alone)[block.pair_token] - np.where(backed_off, np.log10(np.maximum(before, 1)), 0))
-        base = np.log10((count + 0.5) / (words.tokens + 0.5 * (words.distinct + 1)))
+        totals = {n: np.concatenate(parts).astype(np.int64) for n, parts in totals.items()}
+        count = {n: t >> 2 for n, t in totals.items()}
+
+        # Probability of each n-gram's last word, and of each token by the longest n-gram seen.
+        chance = {1: np.where(count[1] > 0, words(count[1]) / max(1, words.tokens), unknown)}
+        logs, longest = np.log10(chance[1])[block.of[1]], np.ones(len(block.row), np.int64)
+        for n in range(2, order + 1):
+            before = np.maximum(count[n - 1][block.context[n]], 1)
+            chance[n] = discounts[n](count[n]) / before
+            at = block.at[n]
+            of = block.of[n][at]
+            seen = count[n][of] > 0
+            longest[at[seen]] = n
+            with np.errstate(divide="ignore"):
+                logs[at] = np.where(seen, np.log10(chance[n])[of], logs[at] - np.log10(before)[of])
+        base = np.log10((count[1] + 0.5) / (words.tokens + 0.5 * (words.distinct + 1)))
         add = lambda values: np.bincount(block.row, values, len(block.sizes))
 
         # Backoff weights: this block's share of their sums, and the texts that need them.
-        own = own.astype(bool)
-        size = len(block.hashes)
-        lost = np.bincount(block.pair_before[own], (pair - pairs(pair))[own], size).astype(np.float64)
-        lower = np.bincount(block.pair_before[own], alone[block.pair_token[own]], size).astype(np.float64)
-        needed = backed_off[block.pair]
-        texts, wanted = block.row[needed], block.before[needed]
-        order = np.argsort(wanted, kind="stable")
-        texts, wanted = texts[order].astype(np.uint32), wanted[order]
-        asked = np.bincount(wanted, minlength=size)
-        ends = np.concatenate([[0], np.cumsum(asked)])
-        used = np.flatnonzero((lost > 0) | (asked > 0))
-        out = [
+        out = []
+        for n in range(2, order + 1):
+            own, size = np.flatnonzero(totals[n] & 1), len(block.keys[n - 1])
+            context = block.context[n][own]
+            lost = np.bincount(context, (count[n] - discounts[n](count[n]))[own], size).astype(np.float64)
+            lower = np.bincount(context, chance[n - 1][block.suffix[n][own]], size).astype(np.float64)
+            at = block.at[n][longest[block.at[n]] < n]
+            wanted = block.of[n - 1][at - 1]
+            needed = count[n - 1][wanted] > 0
+            at, wanted = at[needed], wanted[needed]
+            # Where no other block has the words before, the sums are whole already.
+            single = totals[n - 1] & 2 > 0
+            whole = single[wanted]
+            logs[at[whole]] += backoff_weight(lost, lower)[wanted[whole]]
+            texts, wanted = block.row[at[~whole]], wanted[~whole]
+            by_key = np.argsort(wanted, kind="stable")
+            texts, wanted = texts[by_key].astype(np.uint32), wanted[by_key]
+            asked = np.bincount(wanted, minlength=size)
+            ends = np.concatenate([[0], np.cumsum(asked)])
+            used = np.flatnonzero(~single & ((lost > 0) | (asked > 0)))
+            keys = block.keys[n - 1]
+            for bucket, part in cut(keys[used], buckets):
+                mine = used[part]
+                arrays = {
+                    "hashes": np.diff(keys[mine], prepend=np.uint64(0)), "lost": lost[mine], "lower": lower[mine],
+                    "asked": asked[mine].astype(np.uint32), "texts": texts[ends[mine[0]] : ends[mine[-1] + 1]],
+                }
+                out.append({"block": row["block"].as_py(), "order": n, "bucket": bucket} | {name: squeeze(a) for name, a in arrays.items()})
+        out.append(
             {
                 "block": row["block"].as_py(), "keys": row["keys"].as_py(), "n_tokens": block.sizes.tolist(),
-                "n_known": add(count[block.tokens] > 0).astype(int).tolist(),
-                "base_score": add(base[block.tokens]).tolist(), "score": add(logs[block.pair]).tolist(),
-            }
-        ]
-        for bucket, part in cut(block.hashes[used], buckets):
-            mine = used[part]
-            arrays = {
-                "hashes": np.diff(block.hashes[mine], prepend=np.uint64(0)), "lost": lost[mine], "lower": lower[mine],
-                "asked": asked[mine].astype(np.uint32), "texts": texts[ends[mine[0]] : ends[mine[-1] + 1]],
+                "n_known": add(count[1][block.of[1]] > 0).astype(int).tolist(),
+                "base_score": add(base[block.of[1]]).tolist(), "score": add(logs).tolist(),
             }
-            out.append({"block": row["block"].as_py(), "bucket": bucket} | {name: squeeze(a) for name, a in arrays.items()})
+        )
         return pa.Table.from_pylist(out, schema)
 
     def back_off(messages: pa.Table) -> pa.Table:
@@ -253,8 +297,7 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
         hashes = [np.cumsum(p[1], dtype=np.uint64) for p in parts]
         _, where = np.unique(np.concatenate(hashes), return_inverse=True)
         lost, lower = (np.bincount(where, np.concatenate([p[i] for p in parts])) for i in (2, 3))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            weight = np.log10(lost) - np.log10(1 - lower)
+        weight = backoff_weight(lost, lower)
         found = []
         for (block, _, _, _, asked, texts), mine in zip(parts, np.split(weight[where], np.cumsum([len(h) for h in hashes])[:-1])):
             which, of = np.unique(texts, return_inverse=True)
@@ -262,19 +305,19 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
         return pa.concat_tables(found)
 
     kind = rows.schema["key"].dataType.simpleString()
-    fields = f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, bucket long"
+    fields = f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, order long, bucket long"
     ddl = fields + "".join(f", {name} binary" for name, _ in PARTS)
     lists = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
     key_type = pa.schema(blocks.limit(0).toArrow().schema).field("keys").type
     schema = pa.schema(
-        [("block", pa.int64()), ("keys", key_type), *((n, pa.list_(t)) for n, t in lists.items()), ("bucket", pa.int64()), *((n, pa.binary()) for n, _ in PARTS)]
+        [("block", pa.int64()), ("keys", key_type), *((n, pa.list_(t)) for n, t in lists.items()), ("order", pa.int64()), ("bucket", pa.int64()), *((n, pa.binary()) for n, _ in PARTS)]
     )
     replies = counts.filter("block is not null").select("block", "bucket", "order", "totals")
     blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, ddl).write.parquet(f"{path}/scores")
     scores = spark.read.schema(ddl).parquet(f"{path}/scores")
 
-    weights = scores.filter("bucket is not null").select("bucket", "block", *(n for n, _ in PARTS))
-    weights = weights.groupBy("bucket").applyInArrow(back_off, "block long, row long, backoff double").groupBy("block", "row").agg(F.sum("backoff").alias("backoff"))
+    weights = scores.filter("bucket is not null").select("order", "bucket", "block", *(n for n, _ in PARTS))
+    weights = weights.groupBy("order", "bucket").applyInArrow(back_off, "block long, row long, backoff double").groupBy("block", "row").agg(F.sum("backoff").alias("backoff"))
     texts = scores.filter("bucket is null").select("block", F.posexplode(F.arrays_zip("keys", *lists)).alias("row", "text"))
     return texts.withColumn("row", F.col("row").cast("long")).join(weights, ["block", "row"], "left").select(
         F.col("text.keys").alias(key), "text.n_tokens", "text.n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
@@ -282,7 +325,7 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
     )
 
 
-# What blocks send for the backoff weights of words.
+# What blocks send for the backoff weights after each word or n-gram.
 PARTS = [("hashes", np.uint64), ("lost", np.float64), ("lower", np.float64), ("asked", np.uint32), ("texts", np.uint32)]
 
 

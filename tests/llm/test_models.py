@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -16,34 +17,45 @@ from sirenscope.llm.language import document_languages, identify_languages, trai
 from sirenscope.llm.quality import document_quality, score_quality, train_quality_model
 
 
-def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, scratch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, scratch, order):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randint(0, 30))) for _ in range(60)] + ["a new b", "new new", "b", None]
     split = [t.split() + [""] if t else [""] for t in texts]
-    words, pairs = Counter(), Counter()
+    grams = {n: Counter() for n in range(1, order + 1)}
+    # A word's history starts with the end before its text.
+    history = lambda tokens, i: ("", *tokens[:i])[-(order - 1) :]
     for tokens in split[:50]:
-        words.update(tokens)
-        pairs.update(zip(["", *tokens], tokens))
-    total = sum(words.values())
-    one, two = (
-        Discount([sum(c.values()), len(c), *(sum(n == k for n in c.values()) for k in range(1, TURING + 2))]) for c in (words, pairs)
-    )
-    alone = {w: float(one(np.array([n]))[0]) / total for w, n in words.items()}
-    unknown = 1 - sum(alone.values())
-
-    def chance(before, word):
-        single = alone.get(word, unknown)
-        if before not in words:
-            return single
-        seen = {w: float(two(np.array([pairs[before, w]]))[0]) / words[before] for w in words if pairs[before, w]}
-        return seen.get(word) or (1 - sum(seen.values())) / (1 - sum(alone[w] for w in seen)) * single
-
-    for before in [*words, "new"]:
-        assert math.isclose(sum(chance(before, w) for w in [*words, "new"]), 1)
+        for i, word in enumerate(tokens):
+            before = history(tokens, i)
+            for n in range(len(before) + 1):
+                grams[n + 1][*before[len(before) - n :], word] += 1
+    words = {w for w, in grams[1]}
+    total = sum(grams[1].values())
+    real = {
+        n: Discount([sum(c.values()), len(c), *(sum(m == k for m in c.values()) for k in range(1, TURING + 2))]) for n, c in grams.items()
+    }
+    share = lambda gram, whole: float(real[len(gram)](np.array([grams[len(gram)][gram]]))[0]) / whole
+    unknown = 1 - sum(share((w,), total) for w in words)
+
+    @cache
+    def chances(before):
+        """Probability of every word, and of the unknown one, after these words."""
+        if not before:
+            return {w: share((w,), total) for w in words} | {"new": unknown}
+        lower = chances(before[1:])
+        if not grams[len(before)][before]:
+            return lower
+        seen = {w: share((*before, w), grams[len(before)][before]) for w in words if grams[len(before) + 1][*before, w]}
+        left = (1 - sum(seen.values())) / (1 - sum(lower[w] for w in seen))
+        return {w: seen.get(w) or left * p for w, p in lower.items()}
+
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    for row in score_texts(docs, F.col("doc_id") < 50, f"{scratch}/katz").collect():
+    for row in score_texts(docs, F.col("doc_id") < 50, f"{scratch}/katz", order=order).collect():
         tokens = split[row.doc_id]
-        assert math.isclose(row.score, sum(math.log10(chance(b, w)) for b, w in zip(["", *tokens], tokens)), rel_tol=1e-9)
+        found = [chances(history(tokens, i)) for i in range(len(tokens))]
+        assert all(math.isclose(sum(f.values()), 1) for f in found)
+        assert math.isclose(row.score, sum(math.log10(f[w]) for f, w in zip(found, tokens)), rel_tol=1e-9)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in words for w in tokens), total)
 
 
