@@ -47,8 +47,8 @@ def filter_urls(urls: DataFrame, rules: DataFrame, key: str, url: str = "url", d
     A URL is expanded into each suffix of its host with each folder of its
     path, as deep as rules go. The expressions meet the rules on a short hash
     prefix; then the full digest and the path's beginning are confirmed.
-    Returns ``key``, host, path, rule and verdict, one row per distinct
-    (key, host, path); null URLs have an empty host and path. Rules with a null host,
+    Returns ``key``, host, path, rule and verdict, one row per row of ``urls``;
+    null URLs have an empty host and path. Rules with a null host,
     path or verdict are ignored, and other columns do not matter.
     """
     rules = rules.select("host", "path", "verdict").dropna().select(
@@ -70,7 +70,7 @@ def filter_urls(urls: DataFrame, rules: DataFrame, key: str, url: str = "url", d
         F.sequence(F.lit(0), F.least(F.size(folders) - 1, F.lit(depth.path_depth))),
         lambda n: F.when(n == 0, "").otherwise(F.concat(F.array_join(F.slice(folders, F.lit(1), n), "/"), F.lit("/"))),
     )
-    expressions = parts.withColumn("url_host", F.explode(hosts)).withColumn("url_folder", F.explode(paths))
+    expressions = parts.select("host", "path").distinct().withColumn("url_host", F.explode(hosts)).withColumn("url_folder", F.explode(paths))
     expressions = expressions.withColumn("url_digest", _digest(F.col("url_host"), F.col("url_folder")))
     fits = (
         (F.substring("url_digest", 1, PREFIX_DIGITS) == F.substring("digest", 1, PREFIX_DIGITS))
@@ -80,7 +80,9 @@ def filter_urls(urls: DataFrame, rules: DataFrame, key: str, url: str = "url", d
     found = expressions.join(rules, fits, "left")
     rule = F.concat("rule_host", "rule_path")
     best = F.min(F.when(rule.isNotNull(), F.struct((-F.length(rule)).alias("order"), F.col("rule_verdict").alias("verdict"), rule.alias("rule"))))
-    return found.groupBy("url_key", "host", "path").agg(best.alias("best")).select(
+    judged = found.groupBy("host", "path").agg(best.alias("best"))
+    # Host and path are never null, so every row finds its verdict.
+    return parts.join(judged, ["host", "path"]).select(
         F.col("url_key").alias(key), "host", "path",
         F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
     )
