@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenscope.llm.bpe import decode_documents, encode_documents, vocabulary_text
 from sirenscope.llm.language import UNDETERMINED, identify_languages, train_language_model
@@ -12,6 +13,9 @@ from sirenscope.llm.pseudonyms import replace_personal_data, secret_key
 from sirenscope.llm.tables import ship_package, table
 from sirenscope.session import fresh_dir
 
+# Column that tells rows apart within a stage.
+ROW_KEY = "_row_key"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without letters.
@@ -28,22 +32,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that share an id, one stays. Rows without an id stay.
+    Rows that share an id but not their text are different documents; of equal
+    rows, one stays. Rows without an id stay.
     """
     ship_package(spark.sparkContext)
-    groups = group_near_duplicates(docs)
-    surplus = groups.filter("doc_id != component_id").select("doc_id")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    return kept.join(repeated, "doc_id", "left_anti").union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    ).select(docs.columns)
+    keyed = docs.withColumn(ROW_KEY, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
+    groups = group_near_duplicates(keyed, ROW_KEY)
+    surplus = groups.filter(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
+    kept = keyed.join(surplus, ROW_KEY, "left_anti")
+    repeated = keyed.filter(F.col(ROW_KEY).isNotNull()).groupBy(ROW_KEY).count().filter("count > 1").select(ROW_KEY)
+    return kept.join(repeated, ROW_KEY, "left_anti").select(docs.columns).union(
+        kept.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(docs.columns)
+    )
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = overlap(docs, table(spark, sf_dir, "benchmark"), fresh_dir(spark, "positional_index"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of the benchmark, each judged by its own text."""
+    keyed = docs.withColumn(ROW_KEY, F.xxhash64("text"))
+    found = overlap(keyed, table(spark, sf_dir, "benchmark"), fresh_dir(spark, "positional_index"), ROW_KEY)
+    return keyed.join(found.filter("n_hit > 0").select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

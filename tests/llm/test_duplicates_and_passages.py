@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from corpus_pipeline import drop_benchmark_passages, drop_near_duplicates
 from sirenscope.llm.near_duplicates import group_near_duplicates
 from sirenscope.llm.passages import build_index, overlap, search_index
 
@@ -72,3 +73,14 @@ def test_no_documents_or_no_items(spark, docs, no_docs, scratch):
     items = spark.createDataFrame([(1, "an er")], "item_id long, text string")
     assert overlap(no_docs, items, f"{scratch}/a").count() == 0
     assert overlap(docs, items.limit(0), f"{scratch}/b").filter("n_hit > 0").count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, tmp_path):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, one), (2, one + " end"), (2, other), (2, other), (3, third), (3, None), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, other), (3, third), (3, None), (None, third)], key=str)
+    spark.createDataFrame([("x", other)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [tuple(r) for r in drop_benchmark_passages(spark, docs, str(tmp_path)).collect()]
+    assert sorted(clean, key=str) == sorted((r for r in rows if r[1] != other), key=str)
