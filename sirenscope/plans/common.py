@@ -34,12 +34,15 @@ def station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected_weather(load(spark, data_dir, "weather"))
 
 
+def utc_days(first: str | dt.date, days: int) -> tuple[dt.datetime, dt.datetime]:
+    """Instants bounding ``days`` whole UTC dates from ``first`` on: [first midnight, midnight after the last day)."""
+    start = dt.datetime.combine(parse_day(first), dt.time(), tzinfo=UTC)
+    return start, start + dt.timedelta(days=days)
+
+
 def utc_range(day: str | dt.date, days: int) -> tuple[dt.datetime, dt.datetime]:
     """Instants bounding the UTC dates ``day ± days``: [first midnight, midnight after the last day)."""
-    center = parse_day(day)
-    start = dt.datetime.combine(center - dt.timedelta(days=days), dt.time(), tzinfo=UTC)
-    end = dt.datetime.combine(center + dt.timedelta(days=days + 1), dt.time(), tzinfo=UTC)
-    return start, end
+    return utc_days(parse_day(day) - dt.timedelta(days=days), 2 * days + 1)
 
 
 def within(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -70,4 +73,4 @@ def save_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: t
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-__all__ = ["UTC", "current_incidents", "save", "save_and_read", "station_weather", "utc_range", "within"]
+__all__ = ["UTC", "current_incidents", "save", "save_and_read", "station_weather", "utc_days", "utc_range", "within"]

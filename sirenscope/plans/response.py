@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sirenscope.functions.time import hour_index, utc_date, utc_hour
 from sirenscope.operators import response as ops
 from sirenscope.operators.effects import label_effects
 from sirenscope.operators.ingest import standard_label
+from sirenscope.operators.upkeep import ResponseMeans
 from sirenscope.operators.weather import (
     WEATHER_LABELS,
     hourly_reports,
@@ -17,8 +20,8 @@ from sirenscope.operators.weather import (
     weighted_measured,
     with_pair_weights,
 )
-from sirenscope.plans.common import current_incidents, station_weather
-from sirenscope.session import materialize
+from sirenscope.plans.common import current_incidents, station_weather, utc_days, within
+from sirenscope.session import fresh_dir, materialize
 from sirenscope.sources.tables import load
 
 RESPONSE_COLS = ("incident_id", "time_utc", "XDSegID", "response_time_sec")
@@ -267,3 +270,18 @@ def weather_delay_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     effects = spark.createDataFrame(list(label_effects(cells, WEATHER_LABELS, "Clear Sky").items()), "label string, extra_sec double")
     counts = cells.groupBy("label").agg(F.sum("n").alias("n_pairs"))
     return counts.join(effects, "label").select(F.col("label").alias("description"), "n_pairs", "extra_sec")
+
+
+def response_means_upkeep(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Mean response per segment and day, and per segment and weather label, kept up to date load by load.
+
+    The loads are the incident versions of each UTC month of ``load_time``,
+    merged one after the other into the means stored under ``out``.
+    """
+    kept = ResponseMeans.create(spark, out or fresh_dir(spark, "response_means_upkeep"))
+    incidents, weather = load(spark, data_dir, "incidents"), materialize(station_weather(spark, data_dir))
+    months = sorted(row[0] for row in incidents.select(F.trunc(utc_date("load_time"), "month")).distinct().collect())
+    for month in months:
+        start, end = utc_days(month, calendar.monthrange(month.year, month.month)[1])
+        kept.apply(within(incidents, "load_time", start, end), weather)
+    return kept.means()

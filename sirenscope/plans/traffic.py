@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.time import SECONDS_PER_HOUR, hour_index, utc_date, utc_hour, utc_weekday
-from sirenscope.operators import traffic as ops
+from sirenscope.operators import lookup, traffic as ops
 from sirenscope.operators.filters import valid_readings
 from sirenscope.operators.weather import hourly_reports
-from sirenscope.plans.common import current_incidents, save_and_read, station_weather
+from sirenscope.plans.common import current_incidents, save_and_read, station_weather, utc_days
 from sirenscope.functions.scaling import congestion_band
 from sirenscope.session import fresh_dir, materialize
 from sirenscope.sources.tables import load
@@ -244,3 +244,35 @@ def incident_analysis_table(spark: SparkSession, data_dir: str, out: str | None
         "measurement_tstamp", "delta_sec", "speed", "congestion",
     )
     return save_and_read(spark, table, out or fresh_dir(spark, "incident_analysis_table"), partition_by=("date",))
+
+
+def traffic_last_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current incident with the traffic situation known when the call came in.
+
+    That is the last valid reading of its segment up to the call, however old;
+    incidents without an earlier reading are left out.
+    """
+    return ops.last_before(_current(spark, data_dir), _readings(spark, data_dir)).select(
+        "incident_id", "time_utc", "XDSegID", "response_time_sec", "measurement_tstamp", "age_sec", "speed", "congestion"
+    )
+
+
+def traffic_lookup_store(
+    spark: SparkSession,
+    data_dir: str,
+    segment: int = 402118450,
+    first_day: str = "2021-07-12",
+    days: int = 7,
+    out: str | None = None,
+) -> DataFrame:
+    """Store all traffic rows for lookups, then look up a segment, a period of whole UTC days, and both together.
+
+    ``request`` names the lookup that a row answers. All three read the stored
+    table only, and in it only the files that can hold their rows.
+    """
+    store = lookup.LookupStore(spark, out or fresh_dir(spark, "traffic_lookup_store"), "xd_id", "measurement_tstamp")
+    store.write(load(spark, data_dir, "traffic"))
+    start, end = utc_days(first_day, days)
+    answers = {"segment": store.find(segment), "period": store.find(None, start, end), "both": store.find(segment, start, end)}
+    found = [rows.select(F.lit(request).alias("request"), "*") for request, rows in answers.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
