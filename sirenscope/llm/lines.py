@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +79,8 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to earlier documents, and a digest of the text that stays."""
     kept = drop_shared_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def reference_sql() -> str:
+    """What ``document_lines`` returns, stated in plain SQL."""
+    return Path(__file__).with_name("document_lines.sql").read_text()
