@@ -39,7 +39,7 @@ def hashed_lines(docs: DataFrame, id_col: str, least_characters: int) -> DataFra
 def drop_shared_lines(
     docs: DataFrame, id_col: str = "doc_id", least_documents: int = LEAST_DOCUMENTS, least_characters: int = LEAST_CHARACTERS
 ) -> DataFrame:
-    """All columns of ``docs``, with ``kept_text``, ``n_lines`` (before) and ``n_dropped``.
+    """All columns of ``docs``, with ``kept_text``, ``n_lines`` (before) and ``n_dropped`` in place of any so named.
 
     A line found in at least ``least_documents`` documents stays only in the
     one with the smallest id, wherever it stands there; lines shorter than
@@ -67,11 +67,14 @@ def drop_shared_lines(
     joined = own.join(surplus, (F.col(names[id_col]) == F.col("id")) & (F.xxhash64(names["text"]) == F.col("text_hash")), "left")
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "surplus")
     text = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
-    return joined.select(
-        *[F.col(n).alias(c) for c, n in names.items()],
-        F.when(F.col("surplus").isNull(), F.coalesce(names["text"], F.lit(""))).otherwise(text).alias("kept_text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.when(F.col("surplus").isNull(), 0).otherwise(F.size("surplus")).cast("long").alias("n_dropped"),
+    result = {
+        "kept_text": F.when(F.col("surplus").isNull(), F.coalesce(names["text"], F.lit(""))).otherwise(text),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.when(F.col("surplus").isNull(), 0).otherwise(F.size("surplus")).cast("long"),
+    }
+    computed = joined.select(*names.values(), *[column.alias(f"_new_{name}") for name, column in result.items()])
+    return computed.select(
+        *[F.col(n).alias(c) for c, n in names.items() if c not in result], *[F.col(f"_new_{name}").alias(name) for name in result]
     )
 
 
