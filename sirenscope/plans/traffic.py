@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.time import SECONDS_PER_HOUR, hour_index, utc_date, utc_hour, utc_weekday
-from sirenscope.operators import lookup, traffic as ops
+from sirenscope.operators import lookup, network, traffic as ops
 from sirenscope.operators.filters import valid_readings
 from sirenscope.operators.weather import hourly_reports
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather, utc_days
@@ -276,3 +276,29 @@ def traffic_lookup_store(
     answers = {"segment": store.find(segment), "period": store.find(None, start, end), "both": store.find(segment, start, end)}
     found = [rows.select(F.lit(request).alias("request"), "*") for request, rows in answers.items()]
     return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def congestion_spread(
+    spark: SparkSession, data_dir: str, join_m: float = 25.0, max_hops: int = 2, out: str | None = None
+) -> DataFrame:
+    """Congestion around incidents in five-minute steps, on their own roads and on those up to ``max_hops`` meetings away.
+
+    From an hour before to an hour after; a reading counts for every current
+    incident near it. The table of meeting roads is stored under ``out``.
+    """
+    meetings = network.meeting_roads(load(spark, data_dir, "roads"), join_m)
+    meetings = save_and_read(spark, meetings, out or fresh_dir(spark, "meeting_roads"))
+    incidents = materialize(current_incidents(spark, data_dir, "XDSegID", "time_utc").select("incident_id", F.col("XDSegID").alias("start"), "time_utc"))
+    reached = network.within_hops(incidents.select(F.col("start").alias("XDSegID")), meetings, max_hops)
+    readings = _readings(spark, data_dir).select("xd_id", "measurement_tstamp", "congestion")
+    pairs = ops.band_join(incidents.join(reached, "start"), readings, SECONDS_PER_HOUR, SECONDS_PER_HOUR - 1)
+    # One row per incident first, so that counting incidents needs no second pass over the pairs.
+    minutes = (F.floor(F.col("delta_sec") / 300) * 5).cast("int").alias("minutes")
+    by_incident = pairs.groupBy("hops", minutes, "incident_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("congestion").alias("total"), F.count("congestion").alias("measured")
+    )
+    return by_incident.groupBy("hops", "minutes").agg(
+        F.sum("n").alias("n_readings"),
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.try_divide(F.sum("total"), F.sum("measured")).alias("avg_congestion"),
+    )
