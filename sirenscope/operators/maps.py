@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,3 +70,47 @@ def map_center(markers: DataFrame) -> DataFrame:
         F.avg("lon").alias("center_lon"),
         F.count(F.lit(1)).alias("n_markers"),
     )
+
+
+# Map tiles of the deepest zoom level: twice as many each way as at the level above.
+DEEPEST_ZOOM = 19
+
+
+def with_tile(places: DataFrame) -> DataFrame:
+    """Rows with lon and lat, and the web map tile (tile_x, tile_y) of DEEPEST_ZOOM that holds them.
+
+    Rows without finite coordinates, or outside the map, are left out.
+    """
+    tiles = 2**DEEPEST_ZOOM
+    lat = F.radians("lat")
+    x = (F.col("lon") + 180) / 360 * tiles
+    y = (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2 * tiles
+    inside = places.withColumns({"tile_x": x, "tile_y": y}).filter(f"tile_x >= 0 and tile_x < {tiles} and tile_y >= 0 and tile_y < {tiles}")
+    return inside.withColumns({"tile_x": F.floor("tile_x").cast("bigint"), "tile_y": F.floor("tile_y").cast("bigint")})
+
+
+def tile_sums(means: DataFrame, lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Markers per tile of DEEPEST_ZOOM and ``keys``: n_markers, n_measured and their mean.
+
+    ``means`` has one row per segment and ``keys``. Vertices of a line in the same
+    tile are counted before the means are attached.
+    """
+    vertices = with_tile(explode_vertices(lines.select("XDSegID", "geometry")))
+    vertices = vertices.groupBy("XDSegID", "tile_x", "tile_y").agg(F.count(F.lit(1)).alias("n_markers"))
+    rows = means.join(vertices, "XDSegID").withColumn("n_measured", F.when(F.col("avg_response_time_sec").isNull(), 0).otherwise(F.col("n_markers")))
+    return merged_tiles(rows, ("tile_x", "tile_y", *keys))
+
+
+def merged_tiles(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows with the same ``keys`` as one, the mean weighted by the markers measured."""
+    measured = F.sum("n_measured").cast("bigint")
+    mean = F.try_divide(F.sum(F.col("avg_response_time_sec") * F.col("n_measured")), measured)
+    return rows.groupBy(*keys).agg(F.sum("n_markers").alias("n_markers"), measured.alias("n_measured"), mean.alias("avg_response_time_sec"))
+
+
+def upper_tiles(tiles: DataFrame, deepest: int, highest: int, keys: tuple[str, ...]) -> DataFrame:
+    """Tiles of the levels above ``deepest`` up to ``highest`` (the smaller number), each the sum of its parts in ``tiles``."""
+    zoom = F.explode(F.sequence(F.lit(highest), F.lit(deepest - 1))).alias("_zoom")
+    above = tiles.filter(F.col("zoom") == deepest).drop("zoom").select("*", zoom).withColumnRenamed("_zoom", "zoom")
+    up = {c: F.expr(f"shiftright({c}, {deepest} - zoom)") for c in ("tile_x", "tile_y")}
+    return merged_tiles(above.withColumns(up), ("zoom", "tile_x", "tile_y", *keys))

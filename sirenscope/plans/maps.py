@@ -20,7 +20,8 @@ from sirenscope.operators import maps as ops
 from sirenscope.operators.inspect import date_extent
 from sirenscope.operators import response as resp
 from sirenscope.operators.filters import MAP_COUNTY, around_date, filter_condition, filter_county
-from sirenscope.plans.common import save_and_read, station_weather, utc_range, within
+from sirenscope.operators.simplify import simplify_lines
+from sirenscope.plans.common import save, save_and_read, station_weather, utc_range, within
 from sirenscope.session import fresh_dir, materialize
 from sirenscope.sources.tables import load
 
@@ -235,3 +236,32 @@ def serve_response_maps(
     dated = date_markers(by_date, day, days).withColumns({"map": F.lit("date"), "description": F.lit(None).cast("string")})
     labelled = condition_markers(by_label, description).withColumns({"map": F.lit("weather"), "date": F.lit(None).cast("date")})
     return dated.select(*columns).unionByName(labelled.select(*columns))
+
+
+def response_map_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store both response maps summed up into web map tiles of every zoom level, from the whole world down to streets.
+
+    ``map`` is 'date' (a tile per date) or 'weather' (a tile per label). The
+    deepest level comes from the markers, the others from the level stored last, a few at
+    a time, so each level reads far fewer rows than there are markers. Tiles are stored
+    by map and zoom, which can be read alone.
+    """
+    path, lines = out or fresh_dir(spark, "response_map_tiles"), materialize(_lines(spark, data_dir))
+    keys = ("map", "date", "description")
+    none = {"date": F.lit(None).cast("date"), "description": F.lit(None).cast("string")}
+    by_date = ops.tile_sums(_daily_means(spark, data_dir), lines, ("date",)).withColumns({"map": F.lit("date"), "description": none["description"]})
+    by_label = ops.tile_sums(_condition_means(spark, data_dir), lines, ("description",)).withColumns({"map": F.lit("weather"), "date": none["date"]})
+    columns = ("map", "zoom", "tile_x", "tile_y", "date", "description", "n_markers", "n_measured", "avg_response_time_sec")
+    level = by_date.unionByName(by_label).withColumn("zoom", F.lit(ops.DEEPEST_ZOOM)).select(*columns)
+    save(level, path, ("map", "zoom"))
+    stored = spark.read.schema(level.schema).parquet(path)
+    for deepest, highest in ((ops.DEEPEST_ZOOM, 13), (13, 7), (7, 0)):
+        above = ops.upper_tiles(stored, deepest, highest, keys).select(*columns)
+        above.hint("rebalance", "map", "zoom").write.mode("append").partitionBy("map", "zoom").parquet(path)
+        stored = spark.read.schema(level.schema).parquet(path)
+    return stored.select(*columns)
+
+
+def simplified_roads(spark: SparkSession, data_dir: str, tolerance_m: float = 10.0) -> DataFrame:
+    """Each road's line with the fewest of its vertices that keep the dropped ones within ``tolerance_m`` of it."""
+    return simplify_lines(load(spark, data_dir, "roads").select("XDSegID", "geometry"), tolerance_m)

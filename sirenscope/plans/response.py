@@ -11,6 +11,8 @@ from sirenscope.functions.time import hour_index, utc_date, utc_hour
 from sirenscope.operators import response as ops
 from sirenscope.operators.effects import label_effects
 from sirenscope.operators.ingest import standard_label
+from sirenscope.operators.nearest import is_finite
+from sirenscope.operators.resampling import difference_intervals
 from sirenscope.operators.upkeep import ResponseMeans
 from sirenscope.operators.weather import (
     WEATHER_LABELS,
@@ -252,18 +254,25 @@ def response_by_unit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current incidents with a segment and a response of 0 to 7200 s, once per standard label of their hour.
+
+    ``_pairs`` counts the reports with that label.
+    """
+    reports = hourly_reports(station_weather(spark, data_dir).filter(F.col("description").isin(*WEATHER_LABELS)), by_label=True)
+    incidents = current_incidents(spark, data_dir, "time_utc", "XDSegID", "response_time_sec")
+    incidents = incidents.filter("XDSegID is not null and response_time_sec between 0 and 7200")
+    return incidents.withColumn("_hour", hour_index("time_utc")).join(reports, "_hour")
+
+
 def weather_delay_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds that each weather label adds to a clear sky's response, without differences between segments and hours.
 
     Current incidents with a response of 0 to 7200 s are paired with the reports
     of their hour; the effects of segment, hour of day and label fit all pairs best.
     """
-    reports = hourly_reports(station_weather(spark, data_dir).filter(F.col("description").isin(*WEATHER_LABELS)), by_label=True)
-    incidents = current_incidents(spark, data_dir, "time_utc", "XDSegID", "response_time_sec")
-    incidents = incidents.filter("XDSegID is not null and response_time_sec between 0 and 7200")
-    pairs = incidents.withColumn("_hour", hour_index("time_utc")).join(reports, "_hour")
     cells = materialize(
-        pairs.groupBy(F.col("XDSegID").alias("group"), utc_hour("time_utc").alias("hour"), F.col("description").alias("label")).agg(
+        _labelled_pairs(spark, data_dir).groupBy(F.col("XDSegID").alias("group"), utc_hour("time_utc").alias("hour"), F.col("description").alias("label")).agg(
             F.sum("_pairs").alias("n"), F.sum(F.col("_pairs") * F.col("response_time_sec")).alias("total")
         )
     )
@@ -285,3 +294,39 @@ def response_means_upkeep(spark: SparkSession, data_dir: str, out: str | None =
         start, end = utc_days(month, calendar.monthrange(month.year, month.month)[1])
         kept.apply(within(incidents, "load_time", start, end), weather)
     return kept.means()
+
+
+def slow_areas(spark: SparkSession, data_dir: str, longest_sec: float = 7200.0) -> DataFrame:
+    """Where responses are slower (positive ``z_score``) or faster than chance would explain.
+
+    Current incidents with a response time of 0 to ``longest_sec`` are summed per
+    cell of a hundredth of a degree. The score compares the mean of a cell and
+    the eight around it with the mean of all incidents, in standard deviations that such
+    a mean would have if the same response times were dealt out at random.
+    """
+    incidents = current_incidents(spark, data_dir, "latitude", "longitude", "response_time_sec")
+    incidents = incidents.filter(F.col("response_time_sec").between(0, longest_sec) & is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
+    cell = lambda degrees: F.floor(F.round(F.col(degrees) * 1_000_000) / 10_000).cast("bigint")
+    incidents = materialize(incidents.select(cell("latitude").alias("cell_y"), cell("longitude").alias("cell_x"), F.col("response_time_sec").alias("r")))
+    total, mean, deviation = incidents.agg(F.count("r"), F.avg("r"), F.stddev_pop("r")).first()
+    cells = incidents.groupBy("cell_y", "cell_x").agg(F.count("r").alias("n"), F.sum("r").alias("total"))
+    spread = cells.selectExpr("*", "explode(sequence(-1, 1)) i").selectExpr("*", "explode(sequence(-1, 1)) j")
+    around = spread.groupBy((F.col("cell_y") + F.col("i")).alias("cell_y"), (F.col("cell_x") + F.col("j")).alias("cell_x")).agg(
+        F.max(F.when((F.col("i") == 0) & (F.col("j") == 0), F.col("n"))).alias("n_incidents"),
+        F.sum("n").alias("n_around"),
+        (F.sum("total") / F.sum("n")).alias("avg_around_sec"),
+    )
+    w = F.col("n_around").cast("double")
+    chance = F.lit(deviation) * F.sqrt(F.try_divide(total * w - w * w, F.lit(total - 1)))
+    return around.filter("n_incidents is not null").withColumn("z_score", F.try_divide(w * (F.col("avg_around_sec") - F.lit(mean)), chance))
+
+
+def weather_effect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain each label's extra response time over a clear sky is: the difference and a 95 per cent interval.
+
+    The interval holds the difference in 95 of 100 cases when incidents are drawn
+    anew, with replacement, each with all reports of its hour.
+    """
+    labels = F.sort_array(F.collect_list(F.struct(F.col("description").alias("label"), F.col("_pairs").alias("n"))))
+    incidents = _labelled_pairs(spark, data_dir).groupBy("incident_id", F.col("response_time_sec").alias("measure")).agg(labels.alias("labels"))
+    return difference_intervals(incidents, "Clear Sky").withColumnRenamed("label", "description")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.time import SECONDS_PER_HOUR, hour_index, utc_date, utc_hour, utc_weekday
-from sirenscope.operators import lookup, network, traffic as ops
+from sirenscope.operators import lookup, network, shifts, traffic as ops
 from sirenscope.operators.filters import valid_readings
 from sirenscope.operators.weather import hourly_reports
 from sirenscope.plans.common import current_incidents, save_and_read, station_weather, utc_days
@@ -302,3 +302,14 @@ def congestion_spread(
         F.count(F.lit(1)).alias("n_incidents"),
         F.try_divide(F.sum("total"), F.sum("measured")).alias("avg_congestion"),
     )
+
+
+def segment_congestion_shifts(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """Segments whose congestion changed lastingly, with the first day of the change.
+
+    Each day is compared with what is usual for the segment at that weekday and
+    hour, so that quiet nights and busy Fridays are no change. Both sides of a
+    change last at least ``min_days`` days with readings.
+    """
+    readings = load(spark, data_dir, "traffic").select("xd_id", "measurement_tstamp", "congestion")
+    return shifts.lasting_shifts(shifts.daily_levels(readings, "xd_id", "measurement_tstamp", "congestion"), "xd_id", min_days)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+import shutil
 import tempfile
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,3 +58,12 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder under the working folder for one run."""
     return f"{work_dir(spark)}/sirenscope/{job}/{uuid.uuid4().hex}"
 
+
+
+@lru_cache(1)
+def ship_package(context: SparkContext) -> None:
+    """Let Python workers import this package on machines where it is not installed."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(tempfile.mkdtemp(prefix="sirenscope-")) / package.name
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
