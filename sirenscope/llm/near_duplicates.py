@@ -24,6 +24,8 @@ COARSE_HASHES, FINE_HASHES = 192, 448
 # Candidates estimated below these are dropped: four standard errors under the least similarity.
 LEAST_COARSE, LEAST_ESTIMATE = 0.6, 0.665
 SLICE_BYTES = 1 << 20
+# Slots of the filter that texts pass before they are moved, in words of 64: two megabytes at most.
+FILTER_WORDS = 1 << 17
 # How often band buckets are compared with a single member before all that is left.
 HUB_TURNS = 3
 
@@ -141,6 +143,20 @@ def likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.filter(alike("size", "other_size", "one", "other")).select("a", "b")
 
 
+def named_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts whose id is in a pair (a, b), and a few more.
+
+    Ids share the slots of a filter of fixed size, which goes to every task, so
+    other texts are left out where they are read.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * FILTER_WORDS))
+    word, bit = (lambda c: F.floor(slot(c) / 64)), (lambda c: F.expr(f"shiftleft(1L, int(pmod(xxhash64({c}), 64)))"))
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    taken = ids.select(word("id").alias("word"), bit("id").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("taken"))
+    there = texts.withColumn("word", word("id")).join(F.broadcast(taken), "word")
+    return there.filter(F.col("taken").bitwiseAND(bit("id")) != 0).select(texts.columns)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are similar enough."""
 
@@ -154,6 +170,8 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             linked = 100 * common >= PERCENT * (np.diff(ones) + np.diff(others) - common)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
+    pairs = materialize(pairs)
+    texts = named_in(pairs, texts)
     both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
     return both.select("a", "b", "a_text", "b_text").mapInArrow(run, pairs.select("a", "b").schema)
 
@@ -198,7 +216,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     full = sketches.filter("size > 0 and id is not null")
     copies = full.groupBy("same", "size").agg(F.min("id").alias("first"))
     first = materialize(copies.select("first").distinct().join(full, F.col("first") == F.col("id")).drop("first"))
-    texts = docs.select(docs[key].alias("id"), docs[text].alias("text")).join(first.select("id"), "id", "left_semi")
+    texts = docs.select(docs[key].alias("id"), docs[text].alias("text"))
 
     members = first.select("id", F.explode("bands").alias("band"))
     several = members.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")

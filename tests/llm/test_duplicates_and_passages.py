@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from corpus_pipeline import drop_benchmark_passages, drop_near_duplicates
@@ -27,6 +28,25 @@ def test_groups_equal_all_pairs(docs, documents):
     assert group[13] == group[14] == 12
 
 
+def test_finds_links_just_above_the_limit(spark):
+    """Made-up texts and edits of them, most of which are nearly as similar as the limit asks, on either side of it."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    texts = []
+    for _ in range(150):
+        words = [word() for _ in range(160)]
+        edited = list(words)
+        for i in rng.sample(range(0, 160, 8), rng.randint(3, 5)):
+            edited[i] = word()
+        texts += [" ".join(words), " ".join(edited)]
+    sets = [shingle_set(t) for t in texts]
+    similar = [len(sets[i] & sets[i + 1]) / len(sets[i] | sets[i + 1]) for i in range(0, 300, 2)]
+    assert sum(0.75 <= s < 0.8 for s in similar) > 20 and sum(0.7 < s < 0.75 for s in similar) > 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    linked = {r.doc_id for r in group_near_duplicates(docs).collect() if r.doc_id != r.component_id}
+    assert linked == {2 * k + 1 for k, s in enumerate(similar) if s >= 0.75}
+
+
 def test_no_documents_and_no_ids(spark, no_docs):
     assert group_near_duplicates(no_docs).count() == 0
     rows = group_near_duplicates(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c")], "doc_id long, text string")).collect()
