@@ -39,11 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = docs.withColumn(ROW_KEY, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
     groups = group_near_duplicates(keyed, ROW_KEY)
     surplus = groups.filter(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY)
-    kept = keyed.join(surplus, ROW_KEY, "left_anti")
-    repeated = keyed.filter(F.col(ROW_KEY).isNotNull()).groupBy(ROW_KEY).count().filter("count > 1").select(ROW_KEY)
-    return kept.join(repeated, ROW_KEY, "left_anti").select(docs.columns).union(
-        kept.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(docs.columns)
-    )
+    # Joined and freed of repeats by the same key, so texts are moved once.
+    kept = keyed.filter(F.col(ROW_KEY).isNotNull()).join(surplus, ROW_KEY, "left_anti").dropDuplicates([ROW_KEY])
+    return kept.select(docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
