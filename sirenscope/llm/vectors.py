@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sirenscope.llm.tables import table
 
-LEAF = 48
-FANOUT = 16
+LEAF = 256
+FANOUT = 8
 # Rows of each tree; a group of queries meets every block of data.
 QUERY_ROWS, DATA_ROWS = 2_048, 8_192
 # Tasks that share the blocks of one group of queries.
@@ -120,10 +120,14 @@ class Search:
                 self.compare(data, query, node)
 
     def compare(self, data: CoverTree, query: int, node: int) -> None:
-        rows, columns = slice(*self.queries.nodes[query, :2]), slice(*data.nodes[node, :2])
+        """Score two leaves against each other; only queries with a score that gets a place are ranked anew."""
+        first, columns = self.queries.nodes[query, 0], slice(*data.nodes[node, :2])
+        rows = slice(*self.queries.nodes[query, :2])
         scores = self.queries.points[rows] @ data.points[columns].T
+        scores[self.queries.ids[rows][:, None] == data.ids[columns]] = -np.inf
+        better = np.flatnonzero(scores.max(axis=1) >= self.scores[rows, -1])
+        scores, rows = scores[better], first + better
         ids = np.broadcast_to(data.ids[columns], scores.shape)
-        scores = np.where(ids == self.queries.ids[rows][:, None], -np.inf, scores)
         scores, ids = np.hstack([self.scores[rows], scores]), np.hstack([self.found[rows], ids])
         best = np.lexsort([ids, -scores])[:, : self.k]
         self.scores[rows], self.found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
