@@ -75,7 +75,8 @@ class TrieEncoder:
         letters = word.rstrip(PUNCTUATION)
         lower = letters.lower()
         if lower.isalpha() and (lower.isascii() or ord(max(lower)) < LATIN_END):
-            return [lower.translate(self.letters), word[len(letters) :]] if len(letters) < len(word) else [lower.translate(self.letters)]
+            piece = lower if lower.isascii() else lower.translate(self.letters)
+            return [piece, word[len(letters) :]] if len(letters) < len(word) else [piece]
         if "<" in word and self.special and self.special_pattern.search(word):
             parts = [p for p in self.special_pattern.split(word) if p]
             return [x for p in parts for x in ([self.special[p]] if p in self.special else self._pieces(p))]
