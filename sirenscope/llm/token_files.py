@@ -21,6 +21,8 @@ from sirenscope.session import fresh_dir
 END_ID = 2
 # Ids after which a block is closed; one document is never split.
 BLOCK_IDS = 1_000_000
+# Ids below this, as all vocabularies have them, are counted in a table; others are numbered first.
+COUNTED_IDS = 1 << 22
 # Bytes taken by each of the four values that a control byte describes.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -32,17 +34,20 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     little-endian 32-bit integers. Data holds each id's rank among them in as
     few bytes as it needs; every control byte has the sizes of four ranks.
     """
+    names = np.arange(ids.max(initial=0) + 1 if ids.max(initial=0) < COUNTED_IDS else 0)
+    if not len(names):
+        names, ids = np.unique(ids, return_inverse=True)
     counts = np.bincount(ids)
-    symbols = np.flatnonzero(counts)
-    symbols = symbols[np.argsort(-counts[symbols], kind="stable")]
+    order = np.flatnonzero(counts)
+    order = order[np.argsort(-counts[order], kind="stable")]
     rank = np.zeros(len(counts), "<u4")
-    rank[symbols] = np.arange(len(symbols))
+    rank[order] = np.arange(len(order))
     ranks = rank[ids]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
     quads = np.concatenate([extra, np.zeros(-len(extra) % 4, np.uint8)]).reshape(-1, 4)
     control = quads @ np.array([1, 4, 16, 64], np.uint8)
-    return symbols.astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
+    return names[order].astype("<u4").tobytes(), control.astype(np.uint8).tobytes(), data.tobytes()
 
 
 def unpack(symbols: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
