@@ -16,6 +16,8 @@ from sirenscope.llm.tables import table
 
 LEAF = 256
 FANOUT = 8
+# Points of the best data leaves that a query leaf is compared with at once.
+COMPARED = 1_024
 # Rows of each tree; a group of queries meets every block of data.
 QUERY_ROWS, DATA_ROWS = 2_048, 8_192
 # Tasks that share the blocks of one group of queries.
@@ -110,6 +112,7 @@ class Search:
             return
         heap = [(-bound, node) for bound, node in zip(bounds.tolist(), nodes.tolist())]
         heapq.heapify(heap)
+        leaves, size = [], 0
         while heap and -heap[0][0] >= self.worst(query):
             _, node = heapq.heappop(heap)
             if len(below := data.children(node)):
@@ -117,11 +120,17 @@ class Search:
                 for bound, child in zip(self.bounds(query, data, below).tolist(), below.tolist()):
                     heapq.heappush(heap, (-bound, child))
             else:
-                self.compare(data, query, node)
-
-    def compare(self, data: CoverTree, query: int, node: int) -> None:
-        """Score two leaves against each other; only queries with a score that gets a place are ranked anew."""
-        first, columns = self.queries.nodes[query, 0], slice(*data.nodes[node, :2])
+                leaves.append(np.arange(*data.nodes[node, :2]))
+                size += len(leaves[-1])
+                if size >= COMPARED:
+                    self.compare(data, query, np.concatenate(leaves))
+                    leaves, size = [], 0
+        if leaves:
+            self.compare(data, query, np.concatenate(leaves))
+
+    def compare(self, data: CoverTree, query: int, columns: np.ndarray) -> None:
+        """Score a query leaf against some of the data; only queries with a score that gets a place are ranked anew."""
+        first = self.queries.nodes[query, 0]
         rows = slice(*self.queries.nodes[query, :2])
         scores = self.queries.points[rows] @ data.points[columns].T
         scores[self.queries.ids[rows][:, None] == data.ids[columns]] = -np.inf
