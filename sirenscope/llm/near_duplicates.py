@@ -24,8 +24,8 @@ COARSE_HASHES, FINE_HASHES = 192, 448
 # Candidates estimated below these are dropped: four standard errors under the least similarity.
 LEAST_COARSE, LEAST_ESTIMATE = 0.6, 0.665
 SLICE_BYTES = 1 << 20
-# Slots of the filter that texts pass before they are moved, in words of 64: two megabytes at most.
-FILTER_WORDS = 1 << 17
+# Slots of the filter that texts pass before they are moved, one bit each: a megabyte at most.
+FILTER_SLOTS = 1 << 23
 # How often band buckets are compared with a single member before all that is left.
 HUB_TURNS = 3
 
@@ -149,12 +149,14 @@ def named_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Ids share the slots of a filter of fixed size, which goes to every task, so
     other texts are left out where they are read.
     """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * FILTER_WORDS))
-    word, bit = (lambda c: F.floor(slot(c) / 64)), (lambda c: F.expr(f"shiftleft(1L, int(pmod(xxhash64({c}), 64)))"))
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    taken = ids.select(word("id").alias("word"), bit("id").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("taken"))
-    there = texts.withColumn("word", word("id")).join(F.broadcast(taken), "word")
-    return there.filter(F.col("taken").bitwiseAND(bit("id")) != 0).select(texts.columns)
+    slots = lambda rows: rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS))).selectExpr(
+        "*", "bitmap_bucket_number(slot) bucket", "bitmap_bit_position(slot) position"
+    )
+    taken = slots(ids).groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("taken"))
+    eight = "int(conv(hex(substring(taken, int(position div 8) + 1, 1)), 16, 10))"
+    there = slots(texts).join(F.broadcast(taken), "bucket")
+    return there.filter(f"shiftright({eight}, int(position % 8)) & 1 = 1").select(texts.columns)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
