@@ -150,12 +150,12 @@ class TrieEncoder:
 Encode = Callable[[Sequence[str]], list[Sequence[int]]]
 
 
-def cached(encode: Encode) -> Encode:
-    """``encode`` that remembers words it has seen, up to CACHED_WORDS of them."""
+def cached(encode: Encode, most: int = CACHED_WORDS) -> Encode:
+    """``encode`` that remembers words it has seen, up to about ``most`` of them."""
     known: dict[str, Sequence[int]] = {}
 
     def encode_new(words: Sequence[str]) -> list[Sequence[int]]:
-        if len(known) > CACHED_WORDS:
+        if len(known) > most:
             known.clear()
         new = [w for w in words if w not in known]
         known.update(zip(new, encode(new)))

@@ -23,6 +23,8 @@ END_ID = 2
 BLOCK_IDS = 1_000_000
 # Ids below this, as all vocabularies have them, are counted in a table; others are numbered first.
 COUNTED_IDS = 1 << 22
+# Distinct words whose ids a task keeps: blocks and files need the memory more.
+CACHED_WORDS = 50_000
 # Bytes taken by each of the four values that a control byte describes.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -76,7 +78,7 @@ class LibraryEncoder(TrieEncoder):
 @lru_cache(1)
 def library_encoder(vocabulary: str) -> Encode:
     """The encoder that all tasks of a Python worker share."""
-    return cached(LibraryEncoder(vocabulary).encode)
+    return cached(LibraryEncoder(vocabulary).encode, CACHED_WORDS)
 
 
 def write_token_files(
