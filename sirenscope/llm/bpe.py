@@ -26,7 +26,9 @@ LATIN_END = 0x250
 # Always its own piece after letters; an apostrophe may begin a contraction and "<" or ">" a special token.
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 # Distinct words whose encodings a task keeps before it starts afresh; only speed depends on it.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+# Pairs of neighbouring tokens whose merging a task remembers, likewise.
+CACHED_PAIRS = 500_000
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -66,6 +68,8 @@ class TrieEncoder:
 
     def encode(self, words: Sequence[str]) -> list[tuple[int, ...]]:
         """Token ids of each word; words hold no white space."""
+        if len(self.apart) > CACHED_PAIRS:
+            self.apart.clear()
         pieces = [self._pieces(word) for word in words]
         known = self._encode_pieces({p for parts in pieces for p in parts if isinstance(p, str)})
         return [tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts)) for parts in pieces]
