@@ -27,6 +27,8 @@ LATIN_END = 0x250
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 # Distinct words whose encodings a task keeps before it starts afresh; only speed depends on it.
 CACHED_WORDS = 100_000
+# Text whose words are encoded at once.
+SLICE_BYTES = 1 << 20
 # Pairs of neighbouring tokens whose merging a task remembers, likewise.
 CACHED_PAIRS = 500_000
 
@@ -212,7 +214,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = trie_encoder(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             starts, ids = encode_texts(batch.column("text"), encode)
             yield pa.record_batch([batch.column("key"), list_array(starts, ids.astype(np.int32))], ["key", "ids"])
 
