@@ -8,7 +8,7 @@ import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,12 +24,17 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Each kind of value; the first that fits at a place is taken.
+# Each kind of value; the first that fits at a place is taken. No match starts
+# within a run of letters it could have begun with, so long runs are read once.
 VALUES = re.compile(
     r"""
-    (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
-  | (?P<secret>(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=key))["']?[ \t]?[=:][ \t]?["']?[A-Za-z0-9_/+-]{16,})
-  | (?<![0-9.])(?P<address>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])
+    (?<![\w.%+-])(?P<email>[\w.%+-]++(?=@[\w-]++\.[\w-]))
+  | (?P<secret>(?i:(?<=token)|(?<=secret)|(?<=password)|(?<=key))["']?[ \t]?[=:][ \t]?["']?[A-Za-z0-9_/+-]{16,}
+      | (?i:(?<=bearer))[ ][A-Za-z0-9_/+.-]{16,})
+  | (?<![A-Za-z0-9])(?P<access>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])
+  | (?<![A-Za-z0-9])(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])
+  | (?<![A-Za-z0-9:.])(?P<address6>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![A-Za-z0-9:.])
+  | (?<![0-9.])(?i:(?<!version[ ]))(?P<address>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])
   | (?P<phone>\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])
       | (?<![0-9])(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]))
   | (?<![0-9-])(?P<insurance>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])
@@ -108,11 +113,31 @@ class Pseudonyms:
         return self.characters("email", value, lambda _, c: next((a for a in (DIGITS, LOWER, UPPER) if c in a), ""))
 
     def secret(self, value: str) -> str:
-        start = re.search(r"[A-Za-z0-9_/+-]{16,}$", value).start()
+        start = re.search(r"[A-Za-z0-9_/+.-]{16,}$", value).start()
         body = value[start:]
         alphabets = (HEX,) if set(body) <= set(HEX) else (DIGITS, LOWER, UPPER)
         return value[:start] + self.characters("secret", body, lambda _, c: next((a for a in alphabets if c in a), ""))
 
+    def access(self, value: str) -> str:
+        """The first four letters name the kind of key and stay."""
+        return value[:4] + self.characters("access", value[4:], lambda _, c: DIGITS if c in DIGITS else UPPER)
+
+    def iban(self, value: str) -> str | None:
+        """Country and grouping stay; the two digits after the country are a checksum, before and after."""
+        if account_checksum(value) != 1:
+            return None
+        body = self.characters("iban", value[4:], lambda _, c: next((a for a in (DIGITS, UPPER) if c in a), ""))
+        return f"{value[:2]}{98 - account_checksum(value[:2] + '00' + body):02}{body}"
+
+    def address6(self, value: str) -> str | None:
+        """Times and short names around colons are no addresses."""
+        try:
+            IPv6Address(value)
+        except ValueError:
+            return None
+        digits = HEX if value == value.lower() else HEX.upper()
+        return self.characters("address6", value, lambda _, c: digits if c in digits else "") if len(value) > 7 else None
+
     def address(self, value: str) -> str | None:
         try:
             return str(IPv4Address(self.permute(int(IPv4Address(value)), 1 << 32, "address")))
@@ -168,6 +193,12 @@ def checksum(value: str) -> int:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10
 
 
+def account_checksum(value: str) -> int:
+    """Remainder by 97 of an international account number: 1 for valid ones."""
+    letters = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97
+
+
 def secret_key(spark: SparkSession) -> bytes:
     """The key in the session's setting KEY_SETTING; without one, a new key that links values in this run only."""
     setting = spark.conf.get(KEY_SETTING, None)
@@ -177,9 +208,10 @@ def secret_key(spark: SparkSession) -> bytes:
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and their number in ``count``, which replaces a column of that name.
 
-    Card numbers, phone and insurance numbers, dates, internet addresses, names
+    Card, account, phone and insurance numbers, dates, internet addresses, names
     in e-mail addresses and secrets keep their format. Numbers that fail their
-    validation, null and empty texts stay as they are.
+    validation, null and empty texts stay as they are. The time for a text grows
+    with its length, also where it has no spaces.
     """
     docs = docs.drop(count)
     names = docs.columns
