@@ -9,7 +9,7 @@ often they occur, and no task ever holds the model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm.tables import fold, table
+from sirenscope.llm.tables import fold, scratch_dir, short_lived_shuffles, table
 from sirenscope.llm.words import LOWER, encode_words, hash_words, list_array, mix, row_of, slices, split_words
 from sirenscope.session import fresh_dir
 
 # Words of the longest n-grams.
 ORDER = 3
-BLOCK_BYTES = 8 << 20
-BUCKET_TOKENS = 2_000_000
+BLOCK_BYTES = 6 << 20
+BUCKET_TOKENS = 1_000_000
 # Counts up to this are discounted by Good and Turing's estimate, higher ones by as much as this one.
 TURING = 5
 # The token after every text; it is also what comes before the first word.
@@ -120,8 +120,8 @@ def rows_of(batch: pa.RecordBatch | pa.Table) -> Iterator[dict[str, pa.Scalar]]:
         yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
-def count_grams(blocks: DataFrame, buckets: int, path: str, longest: int) -> None:
-    """Store corpus totals of all n-grams up to ``longest`` words, as each block needs them, partitioned by order.
+def count_grams(blocks: DataFrame, buckets: int, path: str, order: int) -> None:
+    """Store corpus totals of all n-grams of ``order`` words, as each block needs them.
 
     A total is multiplied by four, plus two if no other block has the key, plus
     one in the single block that stands for the key.
@@ -132,15 +132,13 @@ def count_grams(blocks: DataFrame, buckets: int, path: str, longest: int) -> Non
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in rows_of(batch):
-                block = Block(row, longest)
-                for order in range(1, longest + 1):
-                    keys, counts = block.counts(order)
-                    for bucket, part in cut(keys, buckets):
-                        cells = [squeeze(np.diff(keys[part], prepend=np.uint64(0))), squeeze(counts[part].astype(np.uint32))]
-                        yield pa.record_batch(
-                            [pa.array([order]), pa.array([bucket]), pa.array([row["block"].as_py()]), *(pa.array([c], pa.binary()) for c in cells)],
-                            ["order", "bucket", "block", "keys", "counts"],
-                        )
+                keys, counts = Block(row, order).counts(order)
+                for bucket, part in cut(keys, buckets):
+                    cells = [squeeze(np.diff(keys[part], prepend=np.uint64(0))), squeeze(counts[part].astype(np.uint32))]
+                    yield pa.record_batch(
+                        [pa.array([bucket]), pa.array([row["block"].as_py()]), *(pa.array([c], pa.binary()) for c in cells)],
+                        ["bucket", "block", "keys", "counts"],
+                    )
 
     def total(messages: pa.Table) -> pa.Table:
         keys = [np.cumsum(expand(k.as_py(), np.uint64), dtype=np.uint64) for k in messages.column("keys")]
@@ -157,7 +155,6 @@ def count_grams(blocks: DataFrame, buckets: int, path: str, longest: int) -> Non
         n = len(replies)
         return pa.table(
             {
-                "order": pa.array([messages.column("order")[0].as_py()] * (n + 1), pa.int64()),
                 "block": pa.array([*messages.column("block").to_pylist(), None], pa.int64()),
                 "bucket": pa.array([messages.column("bucket")[0].as_py()] * (n + 1), pa.int64()),
                 "totals": pa.array([*map(squeeze, replies), None], pa.binary()),
@@ -165,9 +162,9 @@ def count_grams(blocks: DataFrame, buckets: int, path: str, longest: int) -> Non
             }
         )
 
-    messages = blocks.mapInArrow(send, "order long, bucket long, block long, keys binary, counts binary")
-    totals = messages.groupBy("order", "bucket").applyInArrow(total, "order long, block long, bucket long, totals binary, statistics array<long>")
-    totals.write.partitionBy("order").parquet(path)
+    messages = blocks.mapInArrow(send, "bucket long, block long, keys binary, counts binary")
+    totals = messages.groupBy("bucket").applyInArrow(total, "block long, bucket long, totals binary, statistics array<long>")
+    totals.write.parquet(path)
 
 
 class Discount:
@@ -198,7 +195,7 @@ def backoff_weight(lost: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return np.log10(lost) - np.log10(1 - lower)
 
 
-def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """Base-10 log probability of each row's whole text under the model learnt from the rows with ``train``.
 
     Each word is judged by up to ``order - 1`` words before it. An n-gram seen in
@@ -212,17 +209,40 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
     Returns ``key``, n_tokens and n_known (with the end), train_tokens,
     base_score (single words, half an occurrence added to each) and score.
     Null and empty texts have only an end. Without training texts every word
-    is unknown. All tables are stored in the new folder ``path``.
+    is unknown. Repeated rows are each learnt from and scored. A text longer
+    than a block is a block of its own.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    spark = docs.sparkSession
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    spark = docs.sparkSession
+    found = fresh_dir(spark, "katz")
+    with short_lived_shuffles(spark), scratch_dir(spark, "katz") as path:
+        train_tokens = score_blocks(rows, path, found, order)
+    weights = spark.read.schema(WEIGHTS).parquet(f"{found}/backoff")
+    weights = weights.groupBy("block", "row").agg(F.sum("backoff").alias("backoff"))
+    values = ["n_tokens", "n_known", "base_score", "score"]
+    texts = spark.read.parquet(f"{found}/texts").select("block", F.posexplode(F.arrays_zip("keys", *values)).alias("row", "text"))
+    return texts.withColumn("row", F.col("row").cast("long")).join(weights, ["block", "row"], "left").select(
+        F.col("text.keys").alias(key), "text.n_tokens", "text.n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "text.base_score", (F.col("text.score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
+    )
+
+
+def score_blocks(rows: DataFrame, path: str, found: str, order: int) -> int:
+    """Store in ``found`` the texts' scores and, apart from them, the backoff weights that several blocks share.
+
+    These weights are summed up for one order after the other, so that only one
+    order's messages are on disk at a time. Returns the number of training
+    tokens. Other tables go to ``path``.
+    """
+    spark = rows.sparkSession
     make_blocks(rows, f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
     tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     buckets = tokens // BUCKET_TOKENS + 1
-    count_grams(blocks, buckets, f"{path}/counts", order)
+    for n in range(1, order + 1):
+        count_grams(blocks, buckets, f"{path}/counts/order={n}", n)
     counts = spark.read.schema("block long, bucket long, totals binary, statistics array<long>, order int").parquet(f"{path}/counts")
     sums = [F.coalesce(F.sum(F.col("statistics")[i]), F.lit(0)) for i in range(TURING + 3)]
     statistics = {r[0]: list(r[1:]) for r in counts.filter("block is null").groupBy("order").agg(*sums).collect()}
@@ -230,10 +250,10 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
     words = discounts[1]
     unknown = words.taken() / words.tokens if words.tokens else 1.0
 
-    def evaluate(stored: pa.Table, replies: pa.Table) -> pa.Table:
-        row = next(rows_of(stored))
-        block = Block(row, order)
-        totals = {n: [] for n in discounts}
+    def evaluate(stored: pa.Table, replies: pa.Table, top: int) -> tuple[Block, dict[int, np.ndarray], np.ndarray, list[tuple]]:
+        """A block with the corpus counts of its n-grams up to ``top`` words, its tokens' scores and, by order, what their backoff takes."""
+        block = Block(next(rows_of(stored)), top)
+        totals = {n: [] for n in range(1, top + 1)}
         for reply in sorted(rows_of(replies), key=lambda r: r["bucket"].as_py()):
             totals[reply["order"].as_py()].append(expand(reply["totals"].as_py(), np.uint64))
         totals = {n: np.concatenate(parts).astype(np.int64) for n, parts in totals.items()}
@@ -242,7 +262,7 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
         # Probability of each n-gram's last word, and of each token by the longest n-gram seen.
         chance = {1: np.where(count[1] > 0, words(count[1]) / max(1, words.tokens), unknown)}
         logs, longest = np.log10(chance[1])[block.of[1]], np.ones(len(block.row), np.int64)
-        for n in range(2, order + 1):
+        for n in range(2, top + 1):
             before = np.maximum(count[n - 1][block.context[n]], 1)
             chance[n] = discounts[n](count[n]) / before
             at = block.at[n]
@@ -251,12 +271,10 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
             longest[at[seen]] = n
             with np.errstate(divide="ignore"):
                 logs[at] = np.where(seen, np.log10(chance[n])[of], logs[at] - np.log10(before)[of])
-        base = np.log10((count[1] + 0.5) / (words.tokens + 0.5 * (words.distinct + 1)))
-        add = lambda values: np.bincount(block.row, values, len(block.sizes))
 
-        # Backoff weights: this block's share of their sums, and the texts that need them.
-        out = []
-        for n in range(2, order + 1):
+        # Backoff weights: this block's share of their sums, and the tokens that need them.
+        shares = []
+        for n in range(2, top + 1):
             own, size = np.flatnonzero(totals[n] & 1), len(block.keys[n - 1])
             context = block.context[n][own]
             lost = np.bincount(context, (count[n] - discounts[n](count[n]))[own], size).astype(np.float64)
@@ -264,74 +282,79 @@ def score_texts(docs: DataFrame, train: Column, path: str, key: str = "doc_id",
             at = block.at[n][longest[block.at[n]] < n]
             wanted = block.of[n - 1][at - 1]
             needed = count[n - 1][wanted] > 0
-            at, wanted = at[needed], wanted[needed]
             # Where no other block has the words before, the sums are whole already.
-            single = totals[n - 1] & 2 > 0
+            shares.append((totals[n - 1] & 2 > 0, lost, lower, at[needed], wanted[needed]))
+        return block, count, logs, shares
+
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        block, count, logs, shares = evaluate(stored, replies, order)
+        for single, lost, lower, at, wanted in shares:
             whole = single[wanted]
             logs[at[whole]] += backoff_weight(lost, lower)[wanted[whole]]
-            texts, wanted = block.row[at[~whole]], wanted[~whole]
+        base = np.log10((count[1] + 0.5) / (words.tokens + 0.5 * (words.distinct + 1)))
+        add = lambda values: np.bincount(block.row, values, len(block.sizes))
+        values = [block.sizes, add(count[1][block.of[1]] > 0).astype(np.int64), add(base[block.of[1]]), add(logs)]
+        row = np.array([0, len(block.sizes)])
+        return pa.table([stored.column("block"), stored.column("keys"), *(list_array(row, v) for v in values)], ["block", "keys", "n_tokens", "n_known", "base_score", "score"])
+
+    def ask(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def run(stored: pa.Table, replies: pa.Table) -> pa.Table:
+            block, _, _, shares = evaluate(stored, replies, n)
+            single, lost, lower, at, wanted = shares[-1]
+            at, wanted = at[~single[wanted]], wanted[~single[wanted]]
             by_key = np.argsort(wanted, kind="stable")
-            texts, wanted = texts[by_key].astype(np.uint32), wanted[by_key]
-            asked = np.bincount(wanted, minlength=size)
+            texts = block.row[at[by_key]].astype(np.uint32)
+            keys = block.keys[n - 1]
+            asked = np.bincount(wanted, minlength=len(keys))
             ends = np.concatenate([[0], np.cumsum(asked)])
             used = np.flatnonzero(~single & ((lost > 0) | (asked > 0)))
-            keys = block.keys[n - 1]
+            out = []
             for bucket, part in cut(keys[used], buckets):
                 mine = used[part]
                 arrays = {
                     "hashes": np.diff(keys[mine], prepend=np.uint64(0)), "lost": lost[mine], "lower": lower[mine],
                     "asked": asked[mine].astype(np.uint32), "texts": texts[ends[mine[0]] : ends[mine[-1] + 1]],
                 }
-                out.append({"block": row["block"].as_py(), "order": n, "bucket": bucket} | {name: squeeze(a) for name, a in arrays.items()})
-        out.append(
-            {
-                "block": row["block"].as_py(), "keys": row["keys"].as_py(), "n_tokens": block.sizes.tolist(),
-                "n_known": add(count[1][block.of[1]] > 0).astype(int).tolist(),
-                "base_score": add(base[block.of[1]]).tolist(), "score": add(logs).tolist(),
-            }
-        )
-        return pa.Table.from_pylist(out, schema)
-
-    def back_off(messages: pa.Table) -> pa.Table:
-        parts = [(m["block"].as_py(), *(expand(m[n].as_py(), t) for n, t in PARTS)) for m in rows_of(messages)]
-        hashes = [np.cumsum(p[1], dtype=np.uint64) for p in parts]
-        _, where = np.unique(np.concatenate(hashes), return_inverse=True)
-        lost, lower = (np.bincount(where, np.concatenate([p[i] for p in parts])) for i in (2, 3))
-        weight = backoff_weight(lost, lower)
-        found = []
-        for (block, _, _, _, asked, texts), mine in zip(parts, np.split(weight[where], np.cumsum([len(h) for h in hashes])[:-1])):
-            which, of = np.unique(texts, return_inverse=True)
-            found.append(pa.table({"block": np.full(len(which), block), "row": which.astype(np.int64), "backoff": np.bincount(of, np.repeat(mine, asked), len(which)).astype(np.float64)}))
-        return pa.concat_tables(found)
+                out.append({"block": stored.column("block")[0].as_py(), "bucket": bucket} | {name: squeeze(a) for name, a in arrays.items()})
+            return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("bucket", pa.int64()), *((name, pa.binary()) for name, _ in PARTS)]))
 
-    kind = rows.schema["key"].dataType.simpleString()
-    fields = f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>, order long, bucket long"
-    ddl = fields + "".join(f", {name} binary" for name, _ in PARTS)
-    lists = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-    key_type = pa.schema(blocks.limit(0).toArrow().schema).field("keys").type
-    schema = pa.schema(
-        [("block", pa.int64()), ("keys", key_type), *((n, pa.list_(t)) for n, t in lists.items()), ("order", pa.int64()), ("bucket", pa.int64()), *((n, pa.binary()) for n, _ in PARTS)]
-    )
-    replies = counts.filter("block is not null").select("block", "bucket", "order", "totals")
-    blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, ddl).write.parquet(f"{path}/scores")
-    scores = spark.read.schema(ddl).parquet(f"{path}/scores")
+        return run
 
-    weights = scores.filter("bucket is not null").select("order", "bucket", "block", *(n for n, _ in PARTS))
-    weights = weights.groupBy("order", "bucket").applyInArrow(back_off, "block long, row long, backoff double").groupBy("block", "row").agg(F.sum("backoff").alias("backoff"))
-    texts = scores.filter("bucket is null").select("block", F.posexplode(F.arrays_zip("keys", *lists)).alias("row", "text"))
-    return texts.withColumn("row", F.col("row").cast("long")).join(weights, ["block", "row"], "left").select(
-        F.col("text.keys").alias(key), "text.n_tokens", "text.n_known", F.lit(words.tokens).cast("long").alias("train_tokens"),
-        "text.base_score", (F.col("text.score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
-    )
+    replies = counts.filter("block is not null").select("block", "bucket", "order", "totals")
+    told = lambda n: blocks.groupBy("block").cogroup(replies.filter(F.col("order") <= n).groupBy("block"))
+    kind = rows.schema["key"].dataType.simpleString()
+    texts = f"block long, keys array<{kind}>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>"
+    told(order).applyInArrow(score, texts).write.parquet(f"{found}/texts")
+    spark.createDataFrame([], WEIGHTS).write.parquet(f"{found}/backoff")
+    for n in range(2, order + 1):
+        messages = told(n).applyInArrow(ask(n), "block long, bucket long" + "".join(f", {name} binary" for name, _ in PARTS))
+        weights = messages.groupBy("bucket").applyInArrow(back_off, WEIGHTS)
+        weights.groupBy("block", "row").agg(F.sum("backoff").alias("backoff")).write.mode("append").parquet(f"{found}/backoff")
+    return words.tokens
+
+
+def back_off(messages: pa.Table) -> pa.Table:
+    """Backoff weights of a bucket's keys, summed up over the blocks' shares and added up for each text that needs them."""
+    parts = [(m["block"].as_py(), *(expand(m[n].as_py(), t) for n, t in PARTS)) for m in rows_of(messages)]
+    hashes = [np.cumsum(p[1], dtype=np.uint64) for p in parts]
+    _, where = np.unique(np.concatenate(hashes), return_inverse=True)
+    lost, lower = (np.bincount(where, np.concatenate([p[i] for p in parts])) for i in (2, 3))
+    weight = backoff_weight(lost, lower)
+    found = []
+    for (block, _, _, _, asked, texts), mine in zip(parts, np.split(weight[where], np.cumsum([len(h) for h in hashes])[:-1])):
+        which, of = np.unique(texts, return_inverse=True)
+        found.append(pa.table({"block": np.full(len(which), block), "row": which.astype(np.int64), "backoff": np.bincount(of, np.repeat(mine, asked), len(which)).astype(np.float64)}))
+    return pa.concat_tables(found)
 
 
 # What blocks send for the backoff weights after each word or n-gram.
 PARTS = [("hashes", np.uint64), ("lost", np.float64), ("lower", np.float64), ("asked", np.uint32), ("texts", np.uint32)]
+WEIGHTS = "block long, row long, backoff double"
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document, learnt from four fifths of them."""
     docs = table(spark, data_dir, "documents")
     held_out = fold("doc_id", 5) == 1
-    scores = score_texts(docs, ~held_out, fresh_dir(spark, "katz"))
+    scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

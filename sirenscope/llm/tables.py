@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import sirenscope
+from sirenscope.session import fresh_dir
 from sirenscope.sources.tables import read_table, table_path
 
 
@@ -30,6 +33,32 @@ def ship_package(context: SparkContext) -> None:
         context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of each query as soon as it ends.
+
+    For steps that store their results, which need these files no more.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for tables that only this block needs; it is removed at the end."""
+    path = fresh_dir(spark, job)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fold(doc_id: str, folds: int) -> F.Column:
     """Fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

@@ -18,7 +18,7 @@ from sirenscope.llm.quality import document_quality, score_quality, train_qualit
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, scratch, order):
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, order):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randint(0, 30))) for _ in range(60)] + ["a new b", "new new", "b", None]
     split = [t.split() + [""] if t else [""] for t in texts]
@@ -51,7 +51,7 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, scr
         return {w: seen.get(w) or left * p for w, p in lower.items()}
 
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    for row in score_texts(docs, F.col("doc_id") < 50, f"{scratch}/katz", order=order).collect():
+    for row in score_texts(docs, F.col("doc_id") < 50, order=order).collect():
         tokens = split[row.doc_id]
         found = [chances(history(tokens, i)) for i in range(len(tokens))]
         assert all(math.isclose(sum(f.values()), 1) for f in found)
@@ -60,8 +60,8 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, scr
 
 
 @pytest.mark.parametrize("train", [True, False])
-def test_scores_of_odd_texts_are_finite(docs, scratch, train):
-    rows = score_texts(docs, F.lit(train), f"{scratch}/katz").collect()
+def test_scores_of_odd_texts_are_finite(docs, train):
+    rows = score_texts(docs, F.lit(train)).collect()
     assert len(rows) == docs.count() and all(math.isfinite(r.score) and r.score <= 0 for r in rows)
     assert all((r.n_known == r.n_tokens) == train for r in rows)
 
