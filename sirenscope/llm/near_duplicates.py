@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm.tables import table
+from sirenscope.llm.tables import short_lived_shuffles, table
 from sirenscope.llm.words import LOWER, encode_words, hash_words, list_array, mix, row_of, slices, split_words
 from sirenscope.session import materialize
 
@@ -214,6 +214,11 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     no component. Rows that share a key stand for one document, linked if any
     of their texts is.
     """
+    with short_lived_shuffles(docs.sparkSession):
+        return _group(docs, key, text)
+
+
+def _group(docs: DataFrame, key: str, text: str) -> DataFrame:
     sketches = materialize(sketch(docs, key, text))
     full = sketches.filter("size > 0 and id is not null")
     copies = full.groupBy("same", "size").agg(F.min("id").alias("first"))
