@@ -1,4 +1,4 @@
-"""Mergeable sketches: approximate quantiles, distinct counts and heavy hitters.
+"""Approximate quantiles and distinct counts from mergeable sketches, and the most frequent keys.
 
 Each sketch is built per task and merged in the shuffle, so memory per task is
 bounded by the sketch size, never by the number of rows of a group.
@@ -6,13 +6,8 @@ bounded by the sketch size, never by the number of rows of a group.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sirenscope.session import materialize
 
@@ -33,62 +28,12 @@ def approx_distinct(value: str, lg_k: int = HLL_LG_K) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)), F.lit(0)).cast("bigint")
 
 
-def _summaries(key: str, capacity: int, dtype: str):
-    """Per-partition Misra-Gries summary function for ``mapInPandas``.
-
-    Everything it needs is defined inside, so it is shipped to the Python
-    workers by value and needs no import of this package there.
-    """
-
-    def prune(counts: pd.Series) -> pd.Series:
-        # Keep at most ``capacity`` counters, lowering all by the (capacity+1)-th largest count.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        return (counts[counts > cut] - cut).nlargest(capacity)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch[key].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = prune(counts)
-        counts = prune(counts)
-        key_dtype = "Int64" if dtype == "int64" else "object"
-        out = pd.DataFrame({key: pd.array(counts.index, dtype=key_dtype), "_est": counts.values.astype("int64"), "_rows": 0})
-        total = pd.DataFrame({key: pd.array([None], dtype=key_dtype), "_est": [0], "_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with estimated row counts, in one pass.
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+    """Keys holding at least ``support`` of all rows, with their row counts, in one pass.
 
-    Every task keeps a Misra-Gries summary of ``ceil(1 / error)`` counters,
-    which undercounts a key by at most ``error`` of the task's rows; summing
-    the summaries in the shuffle keeps that bound for the whole table. Keys
-    whose merged estimate reaches ``support - error`` of the rows are
-    returned: all keys at ``support`` are found, and no key below
-    ``support - 2 * error`` is. The row total rides along in the summaries,
-    which are checkpointed to the shared checkpoint folder, so the table is
-    scanned once and the filter and the total both read the small summary.
+    Every task counts its own keys before the shuffle, so a frequent key moves
+    as one row per task. The counts are stored once, for the total and the result.
     """
-    capacity = math.ceil(1 / error)
-    key_type = df.schema[key].dataType
-    dtype = "int64" if isinstance(key_type, (T.LongType, T.IntegerType)) else "object"
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("_est", T.LongType()), T.StructField("_rows", T.LongType())])
-    merged = (
-        df.select(key)
-        .where(F.col(key).isNotNull())
-        .mapInPandas(_summaries(key, capacity, dtype), schema)
-        .groupBy(key)
-        .agg(F.sum("_est").alias("est_rows"), F.sum("_rows").alias("_rows"))
-    )
-    merged = materialize(merged)
-    total = merged.where(F.col(key).isNull()).select(F.sum("_rows")).scalar()
-    return merged.where(F.col(key).isNotNull() & (F.col("est_rows") >= (support - error) * total)).select(
-        key, F.col("est_rows").cast("bigint").alias("est_rows")
-    )
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("est_rows")))
+    total = counts.select(F.sum("est_rows")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("est_rows") >= F.lit(support) * total))

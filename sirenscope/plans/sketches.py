@@ -41,5 +41,5 @@ def approx_speed_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_heavy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments with at least 1% of all traffic rows and their estimated row counts, in one pass."""
-    return heavy_hitters(load(spark, data_dir, "traffic"), "xd_id", support=0.01, error=0.0005)
+    """Segments with at least 1% of all traffic rows and their row counts, in one pass."""
+    return heavy_hitters(load(spark, data_dir, "traffic"), "xd_id", support=0.01)

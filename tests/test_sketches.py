@@ -109,6 +109,6 @@ def test_heavy_hitters_with_many_small_keys_and_skew(spark):
     ])
     rng.shuffle(keys)
     df = spark.createDataFrame(pd.DataFrame({"k": keys.astype("int64")})).repartition(16)
-    got = heavy_hitters(df, "k", support=0.01, error=0.0005).toPandas()
+    got = heavy_hitters(df, "k", support=0.01).toPandas()
     _check_heavy(got, pd.Series(keys))
     assert 7 in set(got.k)
