@@ -20,13 +20,15 @@ ROW_KEY = "_row_key"
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without letters.
 
-    If no document names its language, there is nothing to learn from and all stay.
+    The others get the predicted language where they name none. If no document
+    names its language, there is nothing to learn from and it stays null.
     """
     ship_package(spark.sparkContext)
     network = train_language_model(docs)
     if network is None:
-        return docs
-    return identify_languages(docs, network).filter(f"lang_pred != '{UNDETERMINED}'").select(docs.columns)
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, network).filter(f"lang_pred != '{UNDETERMINED}'")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

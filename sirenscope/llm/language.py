@@ -22,7 +22,7 @@ DIMENSIONS = 8
 # Bounds of the training sample: texts of each language, and windows of each text.
 TEXTS_PER_LANGUAGE = 600
 WINDOWS_PER_TEXT = 6
-# The network has an output for each language.
+# The network has an output for each language; these many are learnt, those with the most texts.
 MOST_LANGUAGES = 1_000
 EPOCHS = 8
 LEAST_STEPS = 1_000
@@ -130,16 +130,16 @@ def adam(arrays: list[np.ndarray], rate: float):
     return move
 
 
-def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> ByteNetwork | None:
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", most_languages: int = MOST_LANGUAGES) -> ByteNetwork | None:
     """Fit the network on a bounded sample of each language's distinct texts; None if no text has a language.
 
-    Rows without a language or without letters are not used.
+    Rows without a language or without letters are not used. Of more than
+    ``most_languages`` languages, those with the most distinct texts are learnt.
     """
     rows = docs.select(docs[text].alias("text"), docs[lang].alias("lang")).filter("lang is not null and text rlike '\\\\p{L}'")
     # Copies of a text are drawn together, so they count once.
-    counts = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().take(MOST_LANGUAGES + 1)
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages to learn")
+    counts = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
+    counts = counts.orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not counts:
         return None
     shares = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], TEXTS_PER_LANGUAGE * SAMPLE_STEPS / row["count"])))

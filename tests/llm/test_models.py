@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from sirenscope.llm.katz import TURING, Discount, score_texts
-from sirenscope.llm.language import document_languages, identify_languages, train_language_model
+from sirenscope.llm.language import MOST_LANGUAGES, document_languages, identify_languages, train_language_model
 from sirenscope.llm.quality import document_quality, score_quality, train_quality_model
 
 
@@ -96,3 +97,19 @@ def test_odd_texts_and_empty_tables(docs, no_docs):
     assert train_language_model(no_docs) is None and identify_languages(docs, None).filter("lang_pred != 'und'").count() == 0
     machine = train_quality_model(docs, no_docs.withColumn("quality", F.lit(1)))
     assert {round(r.score, 1) for r in score_quality(docs, machine).collect()} == {0.5}
+
+
+def test_rare_languages_beyond_the_limit_are_not_learnt(spark):
+    rows = spark.range(60).selectExpr("concat('word ', char(97 + id % 26), ' text') as text", "if(id < 40, 'common', concat('rare', id)) as lang")
+    assert train_language_model(rows, most_languages=2).languages == ["common", "rare40"]
+    labels = spark.range(2_000).selectExpr("concat('text ', id) as text", "concat('label', id) as lang")
+    assert len(train_language_model(labels).languages) == MOST_LANGUAGES
+
+
+def test_pipeline_names_missing_languages_and_drops_texts_without_letters(spark):
+    columns = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(1, "the dog and the cat", "en"), (2, "the cat and the dog", None), (3, "12", "en"), (4, None, None)], columns)
+    found = identify_language(spark, docs, "")
+    assert found.columns == docs.columns and {(r.doc_id, r.lang) for r in found.collect()} == {(1, "en"), (2, "en")}
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in identify_language(spark, unnamed, "").collect()} == {1, 2}
