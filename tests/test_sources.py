@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sirenscope.sources import read_geojson, read_parts, scan_prefix
 from sirenscope.sources.tables import ROADS, WEATHER
@@ -91,3 +92,31 @@ def test_prefix_listing(spark, scratch):
     got = sorted(scan_prefix(spark, scratch).collect())
     assert [(r.relative_path, r.name, r.length) for r in got] == [("a/x.bin", "x.bin", 3), ("b/x.bin", "x.bin", 5)]
     assert got[0].path != got[1].path and got[0].path.endswith("a/x.bin")
+
+
+def test_tasks_share_a_collection_with_a_feature_a_line(spark, scratch):
+    """Collections are read by lines where these hold whole features; others, and look-alikes, as documents."""
+    features = [json.dumps(f) for f in _features()]
+    spread = json.dumps({"type": "FeatureCollection", "features": _features()}, indent=1)
+    texts = {
+        "by_line": '{\n"type": "FeatureCollection",\n"name": "roads",\n"features": [\n' + ",\n".join(features) + "\n]\n}\n",
+        "two_a_line": '{"type": "FeatureCollection", "features": [\n' + ", ".join(features[:2]) + "\n," + ", ".join(features[2:]) + "\n]}",
+        "spread": spread,
+        "one_line": json.dumps(json.loads(spread)),
+        "first_beside_the_start": '{"type": "FeatureCollection", "features": [' + ",\n".join(features) + "]}",
+        "not_in_features": '{"type": "FeatureCollection", "features": [' + ", ".join(features) + '], "removed": [\n' + features[0] + "\n]}",
+    }
+    for name, text in texts.items():
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "roads.json"), "w") as fh:
+            fh.write(text)
+        for layout in ("collection", "any"):
+            assert sorted(r.XDSegID for r in read_geojson(spark, folder, layout=layout).collect()) == [10, 20, 30, 50], (name, layout)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+    try:
+        tasks = read_geojson(spark, os.path.join(scratch, "by_line")).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 1
