@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.functions.time import utc_date, with_date_hour
-from sirenscope.operators.ingest import incident_rejection, reading_rejection, road_rejection, split_rows, standard_label
+from sirenscope.operators.ingest import incident_rejection, reading_rejection, road_rejection, rows_once, split_rows, standard_label
 from sirenscope.plans.common import save, save_and_read
 from sirenscope.session import fresh_dir
 from sirenscope.sources.geojson import read_geojson
@@ -37,7 +37,7 @@ def incident_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
 def traffic_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep readings with speed above 0, exact repeats once, by day; invalid speeds go to quarantine."""
     accepted, rejected = split_rows(load(spark, data_dir, "traffic"), reading_rejection())
-    accepted = accepted.distinct().withColumn("date", utc_date("measurement_tstamp"))
+    accepted = rows_once(accepted, "xd_id", "measurement_tstamp").withColumn("date", utc_date("measurement_tstamp"))
     return _store(spark, accepted, rejected, out or fresh_dir(spark, "traffic_ingest"))
 
 
@@ -46,9 +46,8 @@ def weather_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -
     weather = load(spark, data_dir, "weather")
     label = standard_label("description")
     accepted, rejected = split_rows(weather.withColumn("_label", label), F.when(F.col("_label").isNull(), "unknown_label"))
-    accepted = with_date_hour(
-        accepted.withColumn("description", F.col("_label")).drop("_label").distinct(), "timestamp_utc"
-    )
+    accepted = accepted.withColumn("description", F.col("_label")).drop("_label")
+    accepted = with_date_hour(rows_once(accepted, "station_id", "timestamp_utc"), "timestamp_utc")
     return _store(spark, accepted, rejected.drop("_label"), out or fresh_dir(spark, "weather_ingest"))
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sirenscope.operators.ingest import rows_once
 from sirenscope.operators.versions import latest_versions
 from sirenscope.plans import ingest
 from sirenscope.plans.quality import upsert_latest
@@ -77,3 +78,12 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, scratch):
     for table in (forward, backward, again):
         assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
         assert table.count() == table.select("incident_id").distinct().count()
+
+
+def test_repeats_are_dropped_after_rows_are_spread(spark, sf_small):
+    """No task keeps all distinct rows of the file that it reads."""
+    traffic = load(spark, sf_small, "traffic")
+    once = rows_once(traffic, "xd_id", "measurement_tstamp")
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange") :]
+    assert once.exceptAll(traffic.distinct()).isEmpty() and traffic.distinct().exceptAll(once).isEmpty()
