@@ -147,3 +147,11 @@ def test_planted_roadworks_are_found_and_quiet_segments_stay_quiet(spark, sf_sma
     (row,) = segment_congestion_shifts(spark, scratch).collect()
     assert (row.xd_id, str(row.shift_date), row.n_days) == (1, "2021-02-20", 80)
     assert row.level_after - row.level_before == pytest.approx(0.2)
+
+
+def test_only_the_nearest_roads_are_sorted(spark, sf_small):
+    """What is measured between places and roads is cut down to the least distances before anything sorts it."""
+    roads = load(spark, sf_small, "roads")
+    places = spark.createDataFrame([(-86.7, 36.1), (-86.8, 36.2)], "longitude double, latitude double")
+    plan = nearest_roads(places, roads)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.index("min(struct") < plan.index("least_mm") < plan.index("hypot", plan.index("least_mm"))
