@@ -37,9 +37,10 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = -(-sizes // WINDOW)
     starts = np.concatenate([[0], np.cumsum(counts)])
     windows = np.zeros(int(starts[-1]) * WINDOW, np.uint8)
-    data = np.frombuffer(b"".join(text.as_buffer() for text in lower), np.uint8)
-    shift = starts[:-1] * WINDOW - (np.cumsum(sizes) - sizes)
-    windows[np.arange(len(data)) + np.repeat(shift, sizes)] = data
+    # Text by text: an index of all bytes would take many times their memory.
+    for text, at, size in zip(lower, starts * WINDOW, sizes):
+        if size:
+            windows[at : at + size] = np.frombuffer(text.as_buffer(), np.uint8)
     return windows.reshape(-1, WINDOW), starts
 
 

@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
 from sirenscope.llm.katz import TURING, Discount, score_texts
-from sirenscope.llm.language import MOST_LANGUAGES, document_languages, identify_languages, train_language_model
+from sirenscope.llm.language import MOST_LANGUAGES, byte_windows, document_languages, identify_languages, train_language_model
 from sirenscope.llm.quality import document_quality, score_quality, train_quality_model
 
 
@@ -113,3 +115,18 @@ def test_pipeline_names_missing_languages_and_drops_texts_without_letters(spark)
     assert found.columns == docs.columns and {(r.doc_id, r.lang) for r in found.collect()} == {(1, "en"), (2, "en")}
     unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in identify_language(spark, unnamed, "").collect()} == {1, 2}
+
+
+def test_cutting_windows_takes_little_memory():
+    """Windows take no more than a few times the memory of the texts they are cut from."""
+    texts = pa.array(["Some made-up words. " * 50, "", None, "\u00c9t\u00e9"] * 1000)
+    tracemalloc.start()
+    try:
+        windows, starts = byte_windows(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+    assert starts[:5].tolist() == [0, 4, 4, 4, 5]
+    assert windows[:4].tobytes().rstrip(b"\0").decode() == "some made-up words. " * 50
+    assert windows[4].tobytes().rstrip(b"\0").decode() == "\u00e9t\u00e9"
