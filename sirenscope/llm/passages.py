@@ -13,9 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm.tables import table
+from sirenscope.llm.tables import small_batches, table
 from sirenscope.llm.words import ALPHANUMERIC, encode_words, list_array, row_of, slices, split_words
-from sirenscope.session import fresh_dir
+from sirenscope.session import fresh_dir, materialize
 
 WINDOW = 10
 # Text that one index segment covers at most (or a single document).
@@ -34,6 +34,9 @@ def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
     segment's terms, each term's count, and its word positions counted through
     the segment (ascending, as differences within a term). Null texts have no
     words. Documents are read once and are not shuffled.
+
+    A row is as large as its segment, so each is written by itself: neither
+    writers nor readers hold more than one at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,8 @@ def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"segment long, keys array<{kind}>, sizes array<long>, terms array<string>, counts array<int>, steps binary"
-    rows.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    with small_batches(docs.sparkSession, SEGMENT_BYTES):
+        rows.mapInArrow(run, schema).write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(path)
 
 
 @dataclass
@@ -244,7 +248,9 @@ def overlap(docs: DataFrame, items: DataFrame, path: str, key: str = "doc_id") -
         ),
         lambda seen: seen["words"],
     )
-    hits = search_index(index, items).groupBy("segment", "row").agg(covered.alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    with small_batches(docs.sparkSession, SEGMENT_BYTES):
+        found = materialize(search_index(index, items))
+    hits = found.groupBy("segment", "row").agg(covered.alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
     every = index.select("segment", F.posexplode(F.arrays_zip("keys", "sizes")).alias("row", "doc"))
     return every.join(hits, ["segment", "row"], "left").select(
         F.col("doc.keys").alias(key), F.col("doc.sizes").alias("n_words"),

@@ -39,9 +39,24 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     For steps that store their results, which need these files no more.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with _set(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within this block, Python workers are sent rows in batches of about ``size`` bytes at most, or a single row.
+
+    For rows so large that the usual number of them fills a worker's memory.
+    """
+    with _set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size)):
+        yield
+
+
+@contextmanager
+def _set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.dataset as ds
+
 from corpus_pipeline import drop_benchmark_passages, drop_near_duplicates
+from sirenscope.llm import passages
 from sirenscope.llm.near_duplicates import group_near_duplicates
 from sirenscope.llm.passages import build_index, overlap, search_index
 
@@ -89,6 +92,13 @@ def test_words_in_another_order_match_within_a_distance(spark, scratch):
     assert sorted((r.row, r.item) for r in near) == [(0, "9"), (3, "9")]
 
 
+def test_an_index_can_be_read_one_segment_at_a_time(spark, docs, scratch, monkeypatch):
+    monkeypatch.setattr(passages, "SEGMENT_BYTES", 300)
+    build_index(docs.coalesce(1), f"{scratch}/index")
+    parts = [part.num_rows for file in ds.dataset(f"{scratch}/index").get_fragments() for part in file.row_groups]
+    assert len(parts) > 5 and set(parts) == {1}
+
+
 def test_no_documents_or_no_items(spark, docs, no_docs, scratch):
     items = spark.createDataFrame([(1, "an er")], "item_id long, text string")
     assert overlap(no_docs, items, f"{scratch}/a").count() == 0
