@@ -10,7 +10,9 @@ losing or repeating rows:
   id; every attempt at a batch writes its own run folder and readers take one
   complete run per batch, so a replayed batch is neither lost nor counted
   twice and nothing is deleted. No aggregation state is kept between batches,
-  so rows that arrive weeks or months late still count and state never grows.
+  so rows that arrive weeks or months late still count and state never grows;
+* matching two streams keeps what arrived in tables of the same kind, so each
+  batch is an ordinary join with the stored rows of the time it covers.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sirenscope.functions.time import epoch_seconds, utc_date, window_start
-from sirenscope.operators.traffic import READING_COLS, _reading_order
+from sirenscope.functions.time import utc_date, window_start
+from sirenscope.operators.traffic import READING_COLS, _reading_order, band_join
 from sirenscope.operators.weather import join_weather
 
 DAY_SEC = 86400
@@ -79,16 +81,24 @@ def _partials_writer(partials, out: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         run = uuid.uuid4().hex
-        partials(batch).write.mode("errorifexists").parquet(f"{out}/partials/batch={batch_id}/run={run}")
-        finished = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(run).alias("run"))
-        finished.coalesce(1).write.mode("append").parquet(f"{out}/finished")
+        partials(batch).write.mode("errorifexists").parquet(_run_path(out, "partials", batch_id, run))
+        _finish(batch.sparkSession, out, batch_id, run)
 
     return write
 
 
-def read_partials(spark: SparkSession, out: str) -> DataFrame:
-    """The partial sums of one finished run per batch; what a crash left of other runs is not read."""
-    parts = spark.read.parquet(f"{out}/partials")
+def _run_path(out: str, table: str, batch_id: int, run: str) -> str:
+    return f"{out}/{table}/batch={batch_id}/run={run}"
+
+
+def _finish(spark: SparkSession, out: str, batch_id: int, run: str) -> None:
+    finished = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(run).alias("run"))
+    finished.coalesce(1).write.mode("append").parquet(f"{out}/finished")
+
+
+def read_partials(spark: SparkSession, out: str, table: str = "partials") -> DataFrame:
+    """The rows of ``table`` from one finished run per batch; what a crash left of other runs is not read."""
+    parts = spark.read.parquet(f"{out}/{table}")
     chosen = spark.read.parquet(f"{out}/finished").groupBy("batch").agg(F.min("run").alias("run"))
     return parts.join(chosen, ["batch", "run"], "left_semi")
 
@@ -167,6 +177,47 @@ def speed_window_table(spark: SparkSession, out: str, seconds: int = 900) -> Dat
     )
 
 
+def _near_in_time(rows: DataFrame, column: str, others: DataFrame, other_column: str, tolerance_sec: int) -> DataFrame:
+    """The ``rows`` of the time that ``others`` cover, so that only files of that time are read."""
+    first, last = others.agg(F.unix_seconds(F.min(other_column)), F.unix_seconds(F.max(other_column))).first()
+    if first is None:
+        return rows.limit(0)
+    bounds = (F.timestamp_seconds(F.lit(t)) for t in (first - tolerance_sec, last + tolerance_sec + 1))
+    return rows.where(F.col(column).between(*bounds))
+
+
+def _sides(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The incidents and the readings among rows that hold one or the other."""
+    incidents = arrived.where(F.col("incident.XDSegID").isNotNull()).select("incident.*")
+    return incidents, arrived.where(F.col("reading.xd_id").isNotNull()).select("reading.*")
+
+
+def _pairs_writer(out: str, tolerance_sec: int, watermark: str | None):
+    """foreachBatch sink storing what arrived, and its pairs with all that arrived so far, each pair once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, run = batch.sparkSession, uuid.uuid4().hex
+        path = _run_path(out, "arrived", batch_id, run)
+        batch.write.mode("errorifexists").parquet(path)
+        new_incidents, new_readings = _sides(spark.read.parquet(path))
+        pairs = band_join(new_incidents, new_readings, tolerance_sec, tolerance_sec)
+        if batch_id > 0:
+            incidents, readings = _sides(read_partials(spark, out, "arrived").where(F.col("batch") < batch_id))
+            if watermark:
+                latest = [rows.agg(F.unix_seconds(F.max(at))).first()[0] for rows, at in ((incidents, "time_utc"), (readings, "measurement_tstamp"))]
+                if None not in latest:
+                    oldest = F.timestamp_seconds(F.lit(min(latest) - tolerance_sec)) - F.expr(f"INTERVAL {watermark}")
+                    incidents, readings = incidents.where(F.col("time_utc") >= oldest), readings.where(F.col("measurement_tstamp") >= oldest)
+            readings = _near_in_time(readings, "measurement_tstamp", new_incidents, "time_utc", tolerance_sec)
+            incidents = _near_in_time(incidents, "time_utc", new_readings, "measurement_tstamp", tolerance_sec)
+            pairs = pairs.unionByName(band_join(new_incidents, readings, tolerance_sec, tolerance_sec))
+            pairs = pairs.unionByName(band_join(incidents, new_readings, tolerance_sec, tolerance_sec))
+        pairs.write.mode("errorifexists").parquet(_run_path(out, "pairs", batch_id, run))
+        _finish(spark, out, batch_id, run)
+
+    return write
+
+
 def match_nearby_readings(
     incidents: DataFrame,
     readings: DataFrame,
@@ -178,45 +229,22 @@ def match_nearby_readings(
 ) -> StreamingQuery:
     """Append every (incident version, valid reading) pair of a segment within the tolerance.
 
-    A stream-stream inner join on (segment, time bin) with the exact band
-    test as residual; each reading has one bin and each incident the bins its
-    band touches, so a pair is emitted once, whichever side arrives later.
-    Without ``watermark`` both sides stay joinable forever; with one, state
-    older than it is dropped.
+    Both streams are read by one query. Each batch is joined in itself, its
+    incidents with the readings of earlier batches, and its readings with the
+    incidents of earlier batches, so a pair is found once, whichever side
+    arrives later. Without ``watermark`` both sides stay joinable forever; with
+    one, stored rows older than it are no longer looked at.
     """
-    width = max(tolerance_sec, 1)
-    t = epoch_seconds("time_utc")
-    inc = incidents.where(F.col("XDSegID").isNotNull()).select("incident_id", "load_time", "time_utc", "XDSegID")
-    if watermark:
-        inc = inc.withWatermark("time_utc", watermark)
-    inc = inc.withColumn("_t", t).withColumn(
-        "_ibin",
-        F.explode(F.sequence(F.floor((t - tolerance_sec) / F.lit(width)), F.floor((t + tolerance_sec) / F.lit(width)))),
-    )
-    rd = readings.where(F.col("speed") > 0).select(F.col("xd_id"), *READING_COLS)
-    if watermark:
-        rd = rd.withWatermark("measurement_tstamp", watermark)
-    rd = rd.withColumn("_rt", epoch_seconds("measurement_tstamp")).withColumn("_rbin", F.floor(F.col("_rt") / F.lit(width)))
-    cond = (
-        (F.col("XDSegID") == F.col("xd_id"))
-        & (F.col("_ibin") == F.col("_rbin"))
-        & (F.col("_rt") - F.col("_t") >= -tolerance_sec)
-        & (F.col("_rt") - F.col("_t") <= tolerance_sec)
-    )
-    if watermark:
-        bound = F.expr(f"INTERVAL {tolerance_sec + 1} SECONDS")
-        cond = cond & F.col("measurement_tstamp").between(F.col("time_utc") - bound, F.col("time_utc") + bound)
-    pairs = inc.join(rd, cond).select(
-        "incident_id", "load_time", "time_utc", "XDSegID", "measurement_tstamp",
-        (F.col("_rt") - F.col("_t")).cast("bigint").alias("delta_sec"), "speed", "congestion",
-    )
-    writer = pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
-    return _run(writer.outputMode("append"), once)
+    inc = incidents.where(F.col("XDSegID").isNotNull()).select(F.struct("incident_id", "load_time", "time_utc", "XDSegID").alias("incident"))
+    rd = readings.where(F.col("speed") > 0).select(F.struct("xd_id", *READING_COLS).alias("reading"))
+    arrived = inc.unionByName(rd, allowMissingColumns=True)
+    writer = arrived.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_pairs_writer(out, tolerance_sec, watermark))
+    return _run(writer, once)
 
 
 def nearest_match_table(spark: SparkSession, out: str) -> DataFrame:
     """The nearest matched reading per incident version, from the appended pairs."""
-    pairs = spark.read.parquet(out)
+    pairs = read_partials(spark, out, "pairs")
     fields = ["time_utc", "XDSegID", "measurement_tstamp", "delta_sec", *READING_COLS[1:]]
     best = F.min(F.struct(*_reading_order(F.abs(F.col("delta_sec"))), *[F.col(c).alias(f"_{i}") for i, c in enumerate(fields)]))
     picked = pairs.groupBy("incident_id", "load_time").agg(best.alias("_b"))

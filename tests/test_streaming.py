@@ -118,6 +118,30 @@ def test_nearest_matching_with_both_streams(spark, sf_small, scratch, incident_f
     compare(jobs.nearest_match_table(spark, out), sf_small, reference_sql("stream_incident_traffic_nearest"))
 
 
+def test_stored_rows_stand_in_for_streaming_state(spark, scratch):
+    """Made-up rows: the reading comes a batch before its incident, and that batch is tried twice."""
+    incidents = spark.sql("select 1L incident_id, timestamp_seconds(0) load_time, timestamp_seconds(1000) time_utc, 5L XDSegID, 1D response_time_sec")
+    readings = spark.sql("select 5L xd_id, timestamp_seconds(900) measurement_tstamp, 30D speed, 0.5D congestion")
+    inboxes = {"inc": incidents, "tr": readings}
+    for inbox, rows in inboxes.items():
+        rows.limit(0).write.parquet(f"{scratch}/{inbox}")
+
+    def start():
+        streams = [jobs.read_stream(spark, f"{scratch}/{inbox}", rows.schema) for inbox, rows in inboxes.items()]
+        jobs.match_nearby_readings(*streams, f"{scratch}/out", f"{scratch}/ckpt")
+
+    for inbox in ("tr", "inc"):
+        inboxes[inbox].write.mode("append").parquet(f"{scratch}/{inbox}")
+        start()
+    assert not os.path.exists(f"{scratch}/ckpt/state")
+    assert [(r.incident_id, r.delta_sec) for r in jobs.nearest_match_table(spark, f"{scratch}/out").collect()] == [(1, -100)]
+    last = spark.read.parquet(f"{scratch}/out/finished").agg({"batch": "max"}).first()[0]
+    again = incidents.selectExpr("struct(incident_id, load_time, time_utc, XDSegID) incident")
+    again = again.unionByName(readings.selectExpr("struct(*) reading").limit(0), allowMissingColumns=True)
+    jobs._pairs_writer(f"{scratch}/out", 300, None)(again, last)
+    assert jobs.read_partials(spark, f"{scratch}/out", "pairs").count() == 1
+
+
 def test_window_bounds_do_not_follow_the_session_zone(spark, sf_small, scratch, incident_files):
     out, ckpt = os.path.join(scratch, "partials"), os.path.join(scratch, "ckpt")
     inbox = os.path.join(scratch, "inbox")
