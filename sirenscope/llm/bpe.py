@@ -12,12 +12,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sirenscope.llm.tables import table
-from sirenscope.llm.words import UNCHANGED, encode_words, list_array, slices, split_words
+from sirenscope.llm.words import UNCHANGED, list_array, slices, split_words
 
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -25,12 +26,16 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 LATIN_END = 0x250
 # Always its own piece after letters; an apostrophe may begin a contraction and "<" or ">" a special token.
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
-# Distinct words whose encodings a task keeps before it starts afresh; only speed depends on it.
-CACHED_WORDS = 100_000
+# Letters that stay letters in lower case, and the punctuation after them.
+LETTERS_AND_PUNCTUATION = f"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ȳ]+)(?P<punctuation>[{re.escape(PUNCTUATION)}]*)$"
+# Distinct parts of words whose encodings a task keeps before it starts afresh; only speed depends on it.
+CACHED_PIECES = 150_000
 # Text whose words are encoded at once.
 SLICE_BYTES = 1 << 20
 # Pairs of neighbouring tokens whose merging a task remembers, likewise.
 CACHED_PAIRS = 500_000
+# What stands before the first token.
+NO_TOKEN = (0, -1, "", {})
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -39,6 +44,17 @@ def vocabulary_text(path: str | None = None) -> str:
         return file.read()
 
 
+class Place(dict):
+    """The longest end of what was read that begins a token, the tokens that end here, and by letter the places after it."""
+
+    def __init__(self, text: str, tokens: list[tuple], follow: Callable[[str], Place]):
+        self.text, self.tokens, self.follow = text, tokens, follow
+
+    def __missing__(self, letter: str) -> Place:
+        place = self[letter] = self.follow(self.text + letter)
+        return place
+
+
 class TrieEncoder:
     """Encodes distinct words along the trie they form.
 
@@ -57,7 +73,7 @@ class TrieEncoder:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in settings["model"]["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.parts = {"".join(pair): pair for pair in merges}
-        self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
+        self.beginnings = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         # How single letters of Latin words look in the vocabulary.
@@ -66,15 +82,18 @@ class TrieEncoder:
         self.right_edge = lru_cache(None)(partial(self._edge, side=1))
         self.left_edge = lru_cache(None)(partial(self._edge, side=0))
         self.reachable = lru_cache(None)(self._reachable)
-        self.apart: dict[tuple[str, str], bool] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh, without places, tokens and pairs of neighbours met so far."""
+        self.pairs, self.places, self.tokens = 0, {}, {}
 
     def encode(self, words: Sequence[str]) -> list[tuple[int, ...]]:
         """Token ids of each word; words hold no white space."""
-        if len(self.apart) > CACHED_PAIRS:
-            self.apart.clear()
-        pieces = [self._pieces(word) for word in words]
+        pieces = [(w,) if w.isascii() and w.isalpha() and w.islower() else self._pieces(w) for w in words]
         known = self._encode_pieces({p for parts in pieces for p in parts if isinstance(p, str)})
-        return [tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts)) for parts in pieces]
+        whole = lambda parts: tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts))
+        return [known[parts[0]] if len(parts) == 1 and parts[0] in known else whole(parts) for parts in pieces]
 
     def _pieces(self, word: str) -> list[str | int]:
         """The strings to encode apart from each other; special tokens as their ids."""
@@ -89,39 +108,61 @@ class TrieEncoder:
         return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(word))]
 
     def _encode_pieces(self, pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        encoded, previous, ids = {}, "", self.ids
-        nodes: list[str] = [""]  # nodes[n]: last token of the first n characters
+        if self.pairs > CACHED_PAIRS:
+            self._forget()
+        encoded, previous = {}, ""
+        # Of the first n characters: where they lead, and their last token.
+        places, nodes = [self._place("")], [NO_TOKEN]
         for piece in sorted(pieces):
-            body = piece[:-1]
             shared = 0
-            for mine, other in zip(body, previous):
+            for mine, other in zip(piece[:-1], previous):
                 if mine != other:
                     break
                 shared += 1
-            del nodes[shared + 1 :]
-            for end in range(shared + 1, len(piece)):
-                nodes.append(self._last_token(piece[:end], end, nodes))
-            token = self._last_token(piece + WORD_END, len(piece), nodes)
-            found, end = [ids[token]], len(piece) - len(token) + len(WORD_END)
+            del places[shared + 1 :], nodes[shared + 1 :]
+            place = places[shared]
+            for letter in piece[shared:-1]:
+                place = place[letter]
+                places.append(place)
+                nodes.append(self._last_token(place, nodes))
+            size, number, _, _ = self._last_token(place[piece[-1] + WORD_END], nodes)
+            found, end = [number], len(piece) - size
             while end:
-                found.append(ids[nodes[end]])
-                end -= len(nodes[end])
-            encoded[piece] = tuple(reversed(found))
-            previous = body
+                size, number, _, _ = nodes[end]
+                found.append(number)
+                end -= size
+            found.reverse()
+            encoded[piece] = tuple(found)
+            previous = piece[:-1]
         return encoded
 
-    def _last_token(self, prefix: str, end: int, nodes: list[str]) -> str:
-        ids, apart = self.ids, self.apart
-        for start in range(end - self.longest if end > self.longest else 0, end):
-            token = prefix[start:]
-            if token in ids:
-                pair = (nodes[start], token)
-                fits = apart.get(pair)
-                if fits is None:
-                    fits = apart[pair] = self.reachable(token) and (not pair[0] or self._stay_apart(*pair, len(self.ranks)))
-                if fits:
-                    return token
-        raise ValueError(f"no token ends {prefix!r}")
+    def _place(self, text: str) -> Place:
+        """Where ``text`` leads: only its longest end that begins a token matters for what follows."""
+        letters = len(text.removesuffix(WORD_END))
+        text = next((text[n:] for n in range(letters) if text[n:] in self.beginnings), "")
+        if text not in self.places:
+            ends = [text[n:] for n in range(len(text.removesuffix(WORD_END)))]
+            self.places[text] = Place(text, [self._token(t) for t in ends if t in self.ids], self._place)
+        return self.places[text]
+
+    def _token(self, text: str) -> tuple[int, int, str, dict[str, bool]]:
+        """A token's letters, id and text, and the tokens before it that it was tried with."""
+        if text not in self.tokens:
+            self.tokens[text] = (len(text.removesuffix(WORD_END)), self.ids[text], text, {})
+        return self.tokens[text]
+
+    def _last_token(self, place: Place, nodes: list[tuple]) -> tuple:
+        """The last token of what led to ``place``, whose shorter beginnings end in ``nodes``."""
+        for token in place.tokens:
+            size, _, text, tried = token
+            before = nodes[-size][2]
+            fits = tried.get(before)
+            if fits is None:
+                fits = tried[before] = self.reachable(text) and (not before or self._stay_apart(before, text, len(self.ranks)))
+                self.pairs += 1
+            if fits:
+                return token
+        raise ValueError(f"no token ends {place.text!r}")
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """Tokens that stand at one end of ``token`` while it is merged, and the merge that takes each away."""
@@ -153,41 +194,53 @@ class TrieEncoder:
         return self.reachable(left) and self.reachable(right) and self._stay_apart(left, right, self.ranks[left, right])
 
 
-Encode = Callable[[Sequence[str]], list[Sequence[int]]]
-
-
-def cached(encode: Encode, most: int = CACHED_WORDS) -> Encode:
-    """``encode`` that remembers words it has seen, up to about ``most`` of them."""
-    known: dict[str, Sequence[int]] = {}
-
-    def encode_new(words: Sequence[str]) -> list[Sequence[int]]:
-        if len(known) > most:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, encode(new)))
-        return [known[w] for w in words]
-
-    return encode_new
+class PieceCache:
+    """Encodes texts part by part of their words, and remembers up to about ``most`` parts.
 
+    Most words are letters with punctuation after them, and many differ only in
+    case or in what follows, so letters and punctuation are encoded apart.
+    """
 
-def encode_texts(texts: pa.Array, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in order, and where each text starts; every distinct word is encoded once."""
-    starts, words = split_words(texts, UNCHANGED)
-    codes, distinct = encode_words(words)
-    encodings = encode(distinct.tolist())
-    sizes = np.fromiter(map(len, encodings), np.int64, len(encodings))
-    flat = np.fromiter(chain.from_iterable(encodings), np.uint32, int(sizes.sum()))
-    first = np.cumsum(sizes) - sizes
-    lengths = sizes[codes]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    where = np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], lengths)
-    return ends[starts], flat[where]
+    def __init__(self, encode: Callable[[Sequence[str]], list[Sequence[int]]], most: int = CACHED_PIECES):
+        self.encode, self.most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places, self.sizes, self.ids = {"": 0}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, parts: list[str]) -> None:
+        new = [p for p in parts if p not in self.places]
+        encodings = self.encode(new)
+        sizes = np.fromiter(map(len, encodings), np.int64, len(new))
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encodings), np.uint32, int(sizes.sum()))])
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in order, and where each text starts."""
+        if len(self.places) > self.most:
+            self._forget()
+        starts, words = split_words(texts, UNCHANGED)
+        words = words.dictionary_encode()
+        found = pc.extract_regex(words.dictionary, LETTERS_AND_PUNCTUATION)
+        plain = found.is_valid()
+        halves = [pc.if_else(plain, pc.ascii_lower(found.field(0)), words.dictionary), pc.if_else(plain, found.field(1), "")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        names = parts.dictionary.to_pylist()
+        self._learn(names)
+        places = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[parts.indices.to_numpy()]
+        # Both parts of every word, one after the other.
+        places = places.reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        lengths = self.sizes[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        first = (np.cumsum(self.sizes) - self.sizes)[places]
+        return ends[2 * starts], self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], lengths)]
 
 
 @lru_cache(1)
-def trie_encoder(vocabulary: str) -> Encode:
+def trie_encoder(vocabulary: str) -> PieceCache:
     """The encoder that all tasks of a Python worker share."""
-    return cached(TrieEncoder(vocabulary).encode)
+    return PieceCache(TrieEncoder(vocabulary).encode)
 
 
 class Decoder:
@@ -197,12 +250,19 @@ class Decoder:
         library = Tokenizer.from_str(vocabulary)
         if library.decoder is not None:
             raise ValueError("only vocabularies without a decoder of their own can be decoded")
-        self.strings = np.full(max(library.get_vocab().values()) + 1, None, object)
+        strings = np.full(max(library.get_vocab().values()) + 1, None, object)
         for string, i in library.get_vocab().items():
-            self.strings[i] = string
+            strings[i] = string
+        self.strings = pa.array(strings, pa.string())
 
-    def decode(self, ids: np.ndarray) -> str:
-        return " ".join(self.strings[ids].tolist())
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each row's ids; null ids have an empty one."""
+        ids = ids.fill_null([])
+        strings = self.strings.take(ids.flatten())
+        if strings.null_count:
+            raise ValueError("some ids are not in the vocabulary")
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+        return pc.binary_join(list_array(ends, strings), " ")
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,9 +273,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = trie_encoder(shared.value)
+        encoder = trie_encoder(shared.value)
         for batch in slices(batches, "text", SLICE_BYTES):
-            starts, ids = encode_texts(batch.column("text"), encode)
+            starts, ids = encoder.encode_texts(batch.column("text"))
             yield pa.record_batch([batch.column("key"), list_array(starts, ids.astype(np.int32))], ["key", "ids"])
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
@@ -232,8 +292,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, key: str = "doc_id", i
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [decoder.decode(np.asarray(row.values, np.int64)) if row.is_valid else "" for row in part.column("ids")]
-                yield pa.record_batch([part.column("key"), part.column("ids"), pa.array(texts, pa.string())], ["key", "ids", "text"])
+                yield pa.record_batch([part.column("key"), part.column("ids"), decoder.decode(part.column("ids"))], ["key", "ids", "text"])
 
     rows = encoded.select(encoded[key].alias("key"), encoded[ids].alias("ids"))
     kind = rows.schema["key"].dataType.simpleString()

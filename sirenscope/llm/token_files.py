@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sirenscope.llm.bpe import Encode, TrieEncoder, cached, encode_texts, vocabulary_text
+from sirenscope.llm.bpe import PieceCache, TrieEncoder, vocabulary_text
 from sirenscope.llm.tables import table
 from sirenscope.llm.words import list_array, slices
 from sirenscope.session import fresh_dir
@@ -23,8 +23,8 @@ END_ID = 2
 BLOCK_IDS = 1_000_000
 # Ids below this, as all vocabularies have them, are counted in a table; others are numbered first.
 COUNTED_IDS = 1 << 22
-# Distinct words whose ids a task keeps: blocks and files need the memory more.
-CACHED_WORDS = 50_000
+# Distinct parts of words whose ids a task keeps: blocks and files need the memory more.
+CACHED_PIECES = 100_000
 # Bytes taken by each of the four values that a control byte describes.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -76,9 +76,9 @@ class LibraryEncoder(TrieEncoder):
 
 
 @lru_cache(1)
-def library_encoder(vocabulary: str) -> Encode:
+def library_encoder(vocabulary: str) -> PieceCache:
     """The encoder that all tasks of a Python worker share."""
-    return cached(LibraryEncoder(vocabulary).encode, CACHED_WORDS)
+    return PieceCache(LibraryEncoder(vocabulary).encode, CACHED_PIECES)
 
 
 def write_token_files(
@@ -103,11 +103,11 @@ def write_token_files(
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = library_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = library_encoder(shared.value), TaskContext.get().partitionId(), 0
         held: tuple[list, list, list] = ([], [], [])
         size = 0
         for batch in slices(batches, "text"):
-            starts, ids = encode_texts(batch.column("text"), encode)
+            starts, ids = encoder.encode_texts(batch.column("text"))
             ids = np.insert(ids, starts[1:], end_id)
             for column, value in zip(held, (batch.column("key"), np.diff(starts) + 1, ids)):
                 column.append(value)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from sirenscope.llm.bpe import decode_documents, encode_documents, vocabulary_text
+from sirenscope.llm.bpe import PieceCache, TrieEncoder, decode_documents, encode_documents, vocabulary_text
 from sirenscope.llm.token_files import END_ID, pack, read_token_files, unpack, write_token_files
 
 
@@ -40,3 +41,15 @@ def test_empty_tables(spark, no_docs, scratch):
     assert decode_documents(encode_documents(no_docs, vocabulary_text()), vocabulary_text()).count() == 0
     write_token_files(no_docs, vocabulary_text(), f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
+    asked = []
+    trie = TrieEncoder(vocabulary_text())
+    cache = PieceCache(lambda parts: asked.extend(parts) or trie.encode(parts))
+    text = "the The THE, the... (the) Été, été) İ, x\u0130.) it's \u023a, 12, <|endoftext|>, the<|endoftext|>"
+    starts, ids = cache.encode_texts(pa.array([text, None, text]))
+    expected = Tokenizer.from_str(vocabulary_text()).encode(text, add_special_tokens=False).ids
+    assert starts.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
+    assert ids.tolist() == 2 * expected
+    assert asked.count("the") == 1 and not {"The", "THE,", "the..."} & set(asked)
