@@ -328,13 +328,13 @@ def score_blocks(rows: DataFrame, path: str, found: str, order: int) -> int:
     spark.createDataFrame([], WEIGHTS).write.parquet(f"{found}/backoff")
     for n in range(2, order + 1):
         messages = told(n).applyInArrow(ask(n), "block long, bucket long" + "".join(f", {name} binary" for name, _ in PARTS))
-        weights = messages.groupBy("bucket").applyInArrow(back_off, WEIGHTS)
-        weights.groupBy("block", "row").agg(F.sum("backoff").alias("backoff")).write.mode("append").parquet(f"{found}/backoff")
+        weights = messages.groupBy("bucket").applyInArrow(back_off, "block long, texts binary, backoff binary")
+        weights.groupBy("block").applyInArrow(add_up, WEIGHTS).write.mode("append").parquet(f"{found}/backoff")
     return words.tokens
 
 
 def back_off(messages: pa.Table) -> pa.Table:
-    """Backoff weights of a bucket's keys, summed up over the blocks' shares and added up for each text that needs them."""
+    """Backoff weights of a bucket's keys, summed up over the blocks' shares: for each block, its texts that need them and how much each gets."""
     parts = [(m["block"].as_py(), *(expand(m[n].as_py(), t) for n, t in PARTS)) for m in rows_of(messages)]
     hashes = [np.cumsum(p[1], dtype=np.uint64) for p in parts]
     _, where = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -343,8 +343,18 @@ def back_off(messages: pa.Table) -> pa.Table:
     found = []
     for (block, _, _, _, asked, texts), mine in zip(parts, np.split(weight[where], np.cumsum([len(h) for h in hashes])[:-1])):
         which, of = np.unique(texts, return_inverse=True)
-        found.append(pa.table({"block": np.full(len(which), block), "row": which.astype(np.int64), "backoff": np.bincount(of, np.repeat(mine, asked), len(which)).astype(np.float64)}))
-    return pa.concat_tables(found)
+        sums = np.bincount(of, np.repeat(mine, asked), len(which)).astype(np.float64)
+        found.append({"block": block, "texts": squeeze(which), "backoff": squeeze(sums)})
+    return pa.Table.from_pylist(found, pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("backoff", pa.binary())]))
+
+
+def add_up(weights: pa.Table) -> pa.Table:
+    """What each text of a block gets from all buckets together."""
+    texts = np.concatenate([expand(t.as_py(), np.uint32) for t in weights.column("texts")])
+    backoff = np.concatenate([expand(b.as_py(), np.float64) for b in weights.column("backoff")])
+    which, of = np.unique(texts, return_inverse=True)
+    sums = np.bincount(of, backoff, len(which)).astype(np.float64)
+    return pa.table({"block": np.full(len(which), weights.column("block")[0].as_py()), "row": which.astype(np.int64), "backoff": sums})
 
 
 # What blocks send for the backoff weights after each word or n-gram.

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
-from sirenscope.llm.katz import TURING, Discount, score_texts
+from sirenscope.llm.katz import PARTS, TURING, Discount, add_up, back_off, score_texts, squeeze
 from sirenscope.llm.language import MOST_LANGUAGES, byte_windows, document_languages, identify_languages, train_language_model
 from sirenscope.llm.quality import document_quality, score_quality, train_quality_model
 
@@ -69,6 +69,18 @@ def test_scores_of_odd_texts_are_finite(docs, train):
     assert all((r.n_known == r.n_tokens) == train for r in rows)
 
 
+def test_a_bucket_answers_each_block_in_one_row_however_many_texts_ask():
+    texts = np.arange(50)
+    values = {"hashes": [3, 4], "lost": [0.25, 0.125], "lower": [0.25, 0.25], "asked": [50, 50], "texts": [*texts, *texts]}
+    packed = {name: squeeze(np.array(values[name], kind)) for name, kind in PARTS}
+    answers = back_off(pa.Table.from_pylist([{"block": 1} | packed, {"block": 2} | packed]))
+    assert answers.column("block").to_pylist() == [1, 2]
+    found = add_up(answers.slice(0, 1))
+    assert found.column("row").to_pylist() == texts.tolist()
+    # Both blocks' shares are summed: log10(0.5 / 0.5) and log10(0.25 / 0.5).
+    assert np.allclose(found.column("backoff"), math.log10(0.5))
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
