@@ -10,11 +10,13 @@ from sirenscope.llm.language import UNDETERMINED, identify_languages, train_lang
 from sirenscope.llm.near_duplicates import group_near_duplicates
 from sirenscope.llm.passages import overlap
 from sirenscope.llm.pseudonyms import replace_personal_data, secret_key
-from sirenscope.llm.tables import ship_package, table
+from sirenscope.llm.tables import ship_package, small_batches, table
 from sirenscope.session import fresh_dir
 
 # Column that tells rows apart within a stage.
 ROW_KEY = "_row_key"
+# Rows sent to a Python worker at once; long texts in the usual number of rows would fill its memory.
+BATCH_BYTES = 4 << 20
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,6 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = fresh_dir(spark, f"corpus/{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with small_batches(spark, BATCH_BYTES):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
