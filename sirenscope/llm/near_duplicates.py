@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm.tables import short_lived_shuffles, table
+from sirenscope.llm.tables import short_lived_shuffles, small_batches, table
 from sirenscope.llm.words import LOWER, encode_words, hash_words, list_array, mix, row_of, slices, split_words
 from sirenscope.session import materialize
 
@@ -24,10 +24,10 @@ COARSE_HASHES, FINE_HASHES = 192, 448
 # Candidates estimated below these are dropped: four standard errors under the least similarity.
 LEAST_COARSE, LEAST_ESTIMATE = 0.6, 0.665
 SLICE_BYTES = 1 << 20
+# Texts sent to a Python worker at once.
+BATCH_BYTES = 4 << 20
 # Slots of the filter that texts pass before they are moved, one bit each: a megabyte at most.
 FILTER_SLOTS = 1 << 23
-# How often band buckets are compared with a single member before all that is left.
-HUB_TURNS = 3
 
 _RANDOM = np.random.default_rng(11)
 FACTORS = _RANDOM.integers(0, 1 << 63, COARSE_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -205,16 +205,16 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Documents are linked if their sets of five-word shingles have a similarity
     of at least 0.75, and grouped by links. Copies go by the smallest key among
-    them. In each band bucket all documents are first compared with one member,
-    another one each turn; then, between groups that still differ, with every
-    other member. So a large group of near copies costs a few comparisons
-    each, and no pair that shares a band is left out.
+    them. Each band bucket has two hubs, and every document is first compared
+    with two of its buckets' hubs at most; then, between groups that still
+    differ, with every other member of its buckets. So a large group of near
+    copies costs two comparisons each, and no pair that shares a band is left out.
 
     Documents without words are linked with nothing. Rows without a key have
     no component. Rows that share a key stand for one document, linked if any
     of their texts is.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession, BATCH_BYTES):
         return _group(docs, key, text)
 
 
@@ -228,20 +228,15 @@ def _group(docs: DataFrame, key: str, text: str) -> DataFrame:
     members = first.select("id", F.explode("bands").alias("band"))
     several = members.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     shared = members.join(several, "band")
-    # The text that others are edits of shares the most bands with them, so it is the first to compare with.
     shared = materialize(shared.join(shared.groupBy("id").agg(F.sum("members").alias("shares")), "id").drop("members"))
-    links, groups = None, first.select("id", F.col("id").alias("component"))
-    for turn in range(HUB_TURNS):
-        placed = _differing(shared, groups)
-        order = F.xxhash64("id", F.lit(turn)) if turn else -F.col("shares")
-        hub = F.min(F.struct(order.alias("order"), "id", "component")).alias("hub")
-        pairs = placed.join(placed.groupBy("band").agg(hub), "band").filter("component != hub.component")
-        pairs = pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = materialize(confirm(likely(pairs, first), texts))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = materialize(components(links))
+    # One hub is the text that shares the most bands, likely the one that others are edits of; the other may be any.
+    hub = lambda order: F.min_by("id", F.struct(order, "id"))
+    hubs = shared.groupBy("band").agg(hub(-F.col("shares")).alias("one"), hub(F.xxhash64("id")).alias("other"))
+    # The hub of most of a text's bands is likely the one most similar to it.
+    nearest = shared.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.array(F.mode("one", True), F.mode("other", True)).alias("hubs"))
+    pairs = nearest.select(F.explode(F.array_distinct("hubs")).alias("a"), "b").filter("a != b")
+    links = materialize(confirm(likely(pairs, first), texts))
+    groups = materialize(components(links))
 
     placed = _differing(shared, groups).join(first.select("id", "size", "signature", "bands"), "id").filter("array_contains(bands, band)")
     placed = placed.withColumn("earlier", F.expr("slice(bands, 1, int(array_position(bands, band)) - 1)")).drop("bands")
@@ -254,7 +249,7 @@ def _group(docs: DataFrame, key: str, text: str) -> DataFrame:
     rest = strangers.join(placed, (strangers["band"] == placed["band"]) & apart & new & alike("a_size", "size", "one", "signature")).select("a", F.col("id").alias("b")).distinct()
     found = materialize(confirm(rest, texts))
     if not found.isEmpty():
-        groups = components(found if links is None else links.union(found))
+        groups = components(links.union(found))
 
     placed = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("same", "size", F.coalesce("component", "first").alias("component"))
     return sketches.join(placed, ["same", "size"], "left").select(

@@ -8,7 +8,7 @@ import re
 import pyarrow.dataset as ds
 
 from corpus_pipeline import drop_benchmark_passages, drop_near_duplicates
-from sirenscope.llm import passages
+from sirenscope.llm import near_duplicates, passages
 from sirenscope.llm.near_duplicates import group_near_duplicates
 from sirenscope.llm.passages import build_index, overlap, search_index
 
@@ -50,6 +50,23 @@ def test_finds_links_just_above_the_limit(spark):
     assert linked == {2 * k + 1 for k, s in enumerate(similar) if s >= 0.75}
 
 
+def test_a_large_group_takes_two_comparisons_a_text(spark, monkeypatch):
+    """Made-up edits of a text that is not among them: no text is the natural one to compare all others with."""
+    rng = random.Random(3)
+    base = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
+    texts = []
+    for _ in range(80):
+        words = list(base)
+        for i in rng.sample(range(0, 400, 8), 4):
+            words[i] = "".join(rng.choices("abcdefgh", k=5))
+        texts.append(" ".join(words))
+    compared, confirm = [], near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "confirm", lambda pairs, texts: compared.append(pairs.count()) or confirm(pairs, texts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in group_near_duplicates(docs).collect()} == {0}
+    assert 79 <= sum(compared) <= 160
+
+
 def test_no_documents_and_no_ids(spark, no_docs):
     assert group_near_duplicates(no_docs).count() == 0
     rows = group_near_duplicates(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c")], "doc_id long, text string")).collect()
