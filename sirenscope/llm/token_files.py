@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sirenscope.llm.bpe import PieceCache, TrieEncoder, vocabulary_text
-from sirenscope.llm.tables import table
+from sirenscope.llm.tables import small_batches, table
 from sirenscope.llm.words import list_array, slices
 from sirenscope.session import fresh_dir
 
@@ -23,8 +23,10 @@ END_ID = 2
 BLOCK_IDS = 1_000_000
 # Ids below this, as all vocabularies have them, are counted in a table; others are numbered first.
 COUNTED_IDS = 1 << 22
-# Distinct parts of words whose ids a task keeps: blocks and files need the memory more.
-CACHED_PIECES = 100_000
+# Distinct parts of words whose ids a task keeps: about 100 bytes each, where encoding them again takes most of the time.
+CACHED_PIECES = 600_000
+# Texts sent to a Python worker at once.
+BATCH_BYTES = 4 << 20
 # Bytes taken by each of the four values that a control byte describes.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -121,7 +123,8 @@ def write_token_files(
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"part long, block long, keys array<{kind}>, lengths array<long>, symbols binary, control binary, data binary"
-    rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(run, schema).write.parquet(path)
+    with small_batches(docs.sparkSession, BATCH_BYTES):
+        rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(run, schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from sirenscope.llm.bpe import PieceCache, TrieEncoder, decode_documents, encode_documents, vocabulary_text
-from sirenscope.llm.token_files import END_ID, pack, read_token_files, unpack, write_token_files
+from sirenscope.llm.token_files import END_ID, library_encoder, pack, read_token_files, unpack, write_token_files
 
 
 def library_ids(documents):
@@ -53,3 +53,14 @@ def test_words_that_differ_in_case_or_punctuation_are_encoded_once():
     assert starts.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
     assert ids.tolist() == 2 * expected
     assert asked.count("the") == 1 and not {"The", "THE,", "the..."} & set(asked)
+
+
+def test_a_large_vocabulary_of_words_is_encoded_once():
+    """Made-up words, more than a block of texts has, that come again in later texts."""
+    asked, cache = [], library_encoder.__wrapped__(vocabulary_text())
+    encode = cache.encode
+    cache.encode = lambda parts: asked.append(len(parts)) or encode(parts)
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(150_000)]
+    texts = pa.array([" ".join(words)])
+    first, again = cache.encode_texts(texts), cache.encode_texts(texts)
+    assert np.array_equal(first[1], again[1]) and sum(asked) <= 150_001
