@@ -54,6 +54,13 @@ def cut(keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
     return [(int(owner[a]), slice(a, b)) for a, b in zip(first, [*first[1:], len(keys)])]
 
 
+def first_places(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Where each number below ``size`` stands first, or -1; unlike ``np.unique`` this needs no stable sort."""
+    first = np.full(size, -1)
+    first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+    return first
+
+
 def make_blocks(docs: DataFrame, path: str) -> None:
     """Store rows (key, text, train) as blocks: the texts' tokens as numbers of the block's sorted word hashes."""
 
@@ -104,7 +111,8 @@ class Block:
             shorter = self.of[n - 1]
             # The last token, an end, comes before the first.
             grams = mix(self.keys[n - 1][shorter[at - 1]] * PAIR + hashes[tokens[at]])
-            self.keys[n], first, of = np.unique(grams, return_index=True, return_inverse=True)
+            self.keys[n], of = np.unique(grams, return_inverse=True)
+            first = first_places(of, len(self.keys[n]))
             self.context[n], self.suffix[n] = shorter[at[first] - 1], shorter[at[first]]
             self.at[n], self.of[n] = at, np.zeros(len(tokens), np.int64)
             self.of[n][at] = of
@@ -146,8 +154,9 @@ def count_grams(blocks: DataFrame, buckets: int, path: str, order: int) -> None:
         distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(where, counts, len(distinct)).astype(np.uint64)
         stands = np.flatnonzero(counts)
+        first = first_places(where[stands], len(distinct))
         own = np.zeros(len(where), np.uint64)
-        own[stands[np.unique(where[stands], return_index=True)[1]]] = 1
+        own[stands[first[first >= 0]]] = 1
         single = (np.bincount(where) == 1).astype(np.uint64)
         replies = np.split(4 * totals[where] + 2 * single[where] + own, np.cumsum([len(k) for k in keys])[:-1])
         few = np.bincount(np.minimum(totals, TURING + 2).astype(np.int64), minlength=TURING + 3)[1 : TURING + 2]
